@@ -81,7 +81,8 @@ class ZoneCatalogue:
             .drop(left["cell_lat"], left["cell_lon"])
 
 
-def _inside(lat: Column, lon: Column):
+def contains_point(lat: Column, lon: Column):
+    """A predicate on a zone struct: the point lies within the zone's radius."""
     return lambda z: haversine_m(lat, lon, z["lat"], z["lon"]) <= z["radius_m"]
 
 
@@ -93,7 +94,7 @@ def tag_zones(pings: DataFrame, catalogue: ZoneCatalogue, key_cols: list[str],
     """
     lat, lon = F.col("latitude"), F.col("longitude")
     if catalogue.inline:
-        hits = F.filter(catalogue.array(), _inside(lat, lon))
+        hits = F.filter(catalogue.array(), contains_point(lat, lon))
         return pings.withColumn(out, F.array_sort(F.array_distinct(
             F.transform(hits, lambda z: z["zone_id"]))))
     pairs = catalogue._grid_pairs(pings, "left")
@@ -112,7 +113,7 @@ def join_zones(pings: DataFrame, catalogue: ZoneCatalogue) -> DataFrame:
     """
     lat, lon = F.col("latitude"), F.col("longitude")
     if catalogue.inline:
-        hits = F.filter(catalogue.array(), _inside(lat, lon))
+        hits = F.filter(catalogue.array(), contains_point(lat, lon))
         return (pings.withColumn("_zone", F.explode(hits))
                 .withColumn("zone_id", F.col("_zone.zone_id"))
                 .withColumn("zone_name", F.col("_zone.zone_name")).drop("_zone"))

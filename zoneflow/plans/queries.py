@@ -175,6 +175,58 @@ def density_job(spark: SparkSession, d: str) -> DataFrame:
     return read_table(spark, f"{work}/zone_density", ZONE_DENSITY).drop("day")
 
 
+# -- streams ------------------------------------------------------------------
+
+def table_glob(d: str, name: str) -> str:
+    """A glob naming one table file, as file streams need a folder or pattern."""
+    return f"{d}/{name}.parque[t]"
+
+
+def geofence_stream_job(spark: SparkSession, d: str) -> DataFrame:
+    """The streaming geofence over the message table, run until it is caught up;
+    returns the stored events and transitions."""
+    from zoneflow.sources.messages import read_message_stream
+    from zoneflow.streaming.geofence import start_geofence_stream
+
+    apply_defaults(spark)
+    work = new_work_dir(spark, "geofence_stream")
+    messages = read_message_stream(spark, table_glob(d, "position_messages"), base_path=d)
+    query = start_geofence_stream(messages, _catalogue(spark, d), f"{work}/tables",
+                                  f"{work}/checkpoint", trigger={"availableNow": True})
+    query.awaitTermination()
+    return stored_geofence(spark, f"{work}/tables")
+
+
+def density_stream_job(spark: SparkSession, d: str) -> DataFrame:
+    """The streaming density job over the message table, run until caught up;
+    returns the closed windows it stored."""
+    from zoneflow.sources.messages import read_message_stream
+    from zoneflow.streaming.density import start_density_stream
+
+    apply_defaults(spark)
+    work = new_work_dir(spark, "density_stream")
+    messages = read_message_stream(spark, table_glob(d, "position_messages"), base_path=d)
+    query = start_density_stream(messages, _catalogue(spark, d), f"{work}/zone_density",
+                                 f"{work}/checkpoint", trigger={"availableNow": True})
+    query.awaitTermination()
+    return read_table(spark, f"{work}/zone_density", ZONE_DENSITY).drop("day")
+
+
+def feed_ingest_stream_job(spark: SparkSession, d: str) -> DataFrame:
+    """Streaming ingestion over the snapshot table, run until caught up; returns
+    the published messages."""
+    from zoneflow.streaming.ingest import start_ingest_stream
+
+    apply_defaults(spark)
+    work = new_work_dir(spark, "feed_ingest_stream")
+    snapshots = (spark.readStream.schema(feed.SNAPSHOT_SCHEMA).option("basePath", d)
+                 .parquet(table_glob(d, "feed_snapshots")))
+    query = start_ingest_stream(snapshots, f"{work}/checkpoint", out_dir=f"{work}/messages",
+                                trigger={"availableNow": True})
+    query.awaitTermination()
+    return spark.read.parquet(f"{work}/messages").drop("batch")
+
+
 # -- feed snapshots -----------------------------------------------------------
 
 def _decoded(spark: SparkSession, d: str) -> DataFrame:

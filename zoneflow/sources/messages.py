@@ -62,7 +62,8 @@ def read_messages(spark: SparkSession, path: str) -> DataFrame:
 
 def read_message_stream(spark: SparkSession, path: str | None = None,
                         kafka_options: dict[str, str] | None = None,
-                        max_files_per_trigger: int | None = None) -> DataFrame:
+                        max_files_per_trigger: int | None = None,
+                        base_path: str | None = None) -> DataFrame:
     """Messages as a stream: from Kafka when ``kafka_options`` is given, else from
     Parquet files arriving in ``path``. Both give the topic layout."""
     if kafka_options:
@@ -78,6 +79,8 @@ def read_message_stream(spark: SparkSession, path: str | None = None,
             F.col("key").cast("string").alias("key"),
             F.col("value").cast("string").alias("value"))
     reader = spark.readStream.schema(MESSAGE_SCHEMA)
+    if base_path:
+        reader = reader.option("basePath", base_path)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     return reader.parquet(path)
