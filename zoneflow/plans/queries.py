@@ -153,6 +153,15 @@ def stored_geofence(spark: SparkSession, out_dir: str) -> DataFrame:
     return combine(events, transitions).select(*COMBINED_COLUMNS)
 
 
+def daily_incremental_geofence(spark: SparkSession, d: str) -> DataFrame:
+    """The geofence run day by day with carried state; returns all stored rows."""
+    from zoneflow.plans.incremental import run_daily
+
+    work = new_work_dir(spark, "geofence_daily")
+    run_daily(spark, _messages(spark, d), _catalogue(spark, d), work)
+    return stored_geofence(spark, work)
+
+
 def vehicle_history_from_messages(spark: SparkSession, d: str) -> DataFrame:
     return reports.vehicle_history(_geofence(spark, d).events(), UNKNOWN_VEHICLE)
 
