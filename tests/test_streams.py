@@ -52,7 +52,10 @@ def _split_messages(src, folder, parts):
     os.makedirs(folder, exist_ok=True)
     step = -(-table.num_rows // parts)
     for i in range(parts):
-        pq.write_table(table.slice(i * step, step), f"{folder}/part-{i:03d}.parquet")
+        path = f"{folder}/part-{i:03d}.parquet"
+        pq.write_table(table.slice(i * step, step), path)
+        # the file source takes new files in modification-time order
+        os.utime(path, (1_700_000_000 + i, 1_700_000_000 + i))
 
 
 def test_geofence_stream_split_and_restart(spark, sf001, tmp_path):

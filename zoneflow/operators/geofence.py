@@ -29,6 +29,7 @@ from pyspark.sql import functions as F
 from zoneflow.functions.times import MICROS
 from zoneflow.operators.scan import chunk_of, previous_value, running_max
 from zoneflow.operators.spatial import ZoneCatalogue, name_zones
+from zoneflow.session import shared_dir
 
 EVENT_COLUMNS = [
     "event_time", "vehicle_id", "route_id", "zone_id", "zone_name", "event_type",
@@ -78,12 +79,17 @@ class Geofence:
     ``state`` optionally carries a previous run's end state (see ``end_state``):
     the zone set of each vehicle's last ping, its open visits with their alert and
     last-DWELL marks, and its pending exit.
+
+    With ``materialize`` (the default) the per-ping and per-change frames, which
+    every output reads, are checkpointed once to the shared folder instead of
+    being recomputed from the source for each output.
     """
 
     def __init__(self, pings: DataFrame, catalogue: ZoneCatalogue,
                  params: GeofenceParams = GeofenceParams(), ordered: bool = True,
-                 state: "GeofenceState | None" = None):
+                 state: "GeofenceState | None" = None, materialize: bool = True):
         self.catalogue = catalogue
+        self.materialize = materialize
         self.params = params
         self.ordered = ordered
         self.state = state
@@ -103,9 +109,10 @@ class Geofence:
             d = previous_value(self.pings, ["vehicle_id"], ORDER, "chunk",
                                F.col("zone_ids"), "prev_zone_ids", initial)
             prev = F.coalesce(F.col("prev_zone_ids"), F.array().cast("array<string>"))
-            self._stepped = (d.withColumn("prev_zone_ids", prev)
-                             .withColumn("entered", F.array_except("zone_ids", "prev_zone_ids"))
-                             .withColumn("exited", F.array_except("prev_zone_ids", "zone_ids")))
+            self._stepped = self._keep(
+                d.withColumn("prev_zone_ids", prev)
+                .withColumn("entered", F.array_except("zone_ids", "prev_zone_ids"))
+                .withColumn("exited", F.array_except("prev_zone_ids", "zone_ids")))
         return self._stepped
 
     def changes(self) -> DataFrame:
@@ -124,9 +131,15 @@ class Geofence:
                 F.col("t_us").alias("start_us")))
             initial = self.state.visits if self.state is not None else None
             rows = running_max(rows, ["vehicle_id", "zone_id"], ORDER, "chunk", visit, "visit", initial)
-            self._changes = rows.withColumn("start_us", F.col("visit.start_us"))
+            self._changes = self._keep(rows.withColumn("start_us", F.col("visit.start_us")))
         return self._changes
 
+    def _keep(self, df: DataFrame) -> DataFrame:
+        if not self.materialize:
+            return df
+        shared_dir(df.sparkSession)
+        return df.checkpoint(eager=True)
+
     # -- events ---------------------------------------------------------------
     def _event_rows(self, df: DataFrame, event_type: str, dwell: Column | None) -> DataFrame:
         out = df.select(

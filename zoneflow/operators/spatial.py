@@ -10,12 +10,14 @@ longitude grid cell followed by the exact distance test.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from zoneflow.functions.geo import EARTH_RADIUS_M, haversine_m
 
-MAX_INLINE_ZONES = 5000
+MAX_INLINE_ZONES = 256
 GRID_CELL_DEG = 0.01
 
 
@@ -86,6 +88,37 @@ def contains_point(lat: Column, lon: Column):
     return lambda z: haversine_m(lat, lon, z["lat"], z["lon"]) <= z["radius_m"]
 
 
+def _box(z) -> tuple[float, float]:
+    """Half-sizes in degrees of a box that contains the zone's circle."""
+    dlat = math.degrees(z.radius_m / EARTH_RADIUS_M)
+    cos_max = math.cos(math.radians(min(abs(z.lat) + dlat, 89.999)))
+    return dlat * 1.000001, min(dlat / (cos_max * cos_max), 360.0) * 1.000001
+
+
+def zone_hits(catalogue: ZoneCatalogue, lat: Column, lon: Column, value=None) -> list[Column]:
+    """One column per inline zone, ordered by zone id: ``value(zone)`` (default: a
+    struct of id and name) when the zone contains the point, else null."""
+    out = []
+    for z in catalogue.rows:
+        dlat, dlon = _box(z)
+        near = ((F.abs(lat - F.lit(float(z.lat))) <= F.lit(dlat))
+                & (F.abs(lon - F.lit(float(z.lon))) <= F.lit(dlon)))
+        inside = haversine_m(lat, lon, F.lit(float(z.lat)), F.lit(float(z.lon))) <= F.lit(float(z.radius_m))
+        hit = value(z) if value is not None else F.struct(
+            F.lit(z.zone_id).alias("zone_id"), F.lit(z.zone_name).alias("zone_name"))
+        out.append(F.when(near & inside, hit))
+    return out
+
+
+def zone_hit_array(catalogue: ZoneCatalogue, lat: Column, lon: Column, value=None) -> Column:
+    """The non-null ``zone_hits`` as an array (empty when the point is in no zone)."""
+    hits = zone_hits(catalogue, lat, lon, value)
+    if not hits:
+        return F.array_compact(F.array(F.lit(None).cast("struct<zone_id:string,zone_name:string>")
+                                       if value is None else F.lit(None).cast("string")))
+    return F.array_compact(F.array(*hits))
+
+
 def tag_zones(pings: DataFrame, catalogue: ZoneCatalogue, key_cols: list[str],
               out: str = "zone_ids") -> DataFrame:
     """Add ``out``: the sorted ids of all zones containing each ping ([] if none).
@@ -94,9 +127,8 @@ def tag_zones(pings: DataFrame, catalogue: ZoneCatalogue, key_cols: list[str],
     """
     lat, lon = F.col("latitude"), F.col("longitude")
     if catalogue.inline:
-        hits = F.filter(catalogue.array(), contains_point(lat, lon))
-        return pings.withColumn(out, F.array_sort(F.array_distinct(
-            F.transform(hits, lambda z: z["zone_id"]))))
+        ids = zone_hit_array(catalogue, lat, lon, value=lambda z: F.lit(z.zone_id))
+        return pings.withColumn(out, ids)
     pairs = catalogue._grid_pairs(pings, "left")
     cols = [c for c in pings.columns]
     others = [c for c in cols if c not in key_cols]
@@ -113,8 +145,7 @@ def join_zones(pings: DataFrame, catalogue: ZoneCatalogue) -> DataFrame:
     """
     lat, lon = F.col("latitude"), F.col("longitude")
     if catalogue.inline:
-        hits = F.filter(catalogue.array(), contains_point(lat, lon))
-        return (pings.withColumn("_zone", F.explode(hits))
+        return (pings.withColumn("_zone", F.explode(zone_hit_array(catalogue, lat, lon)))
                 .withColumn("zone_id", F.col("_zone.zone_id"))
                 .withColumn("zone_name", F.col("_zone.zone_name")).drop("_zone"))
     return (catalogue._grid_pairs(pings, "inner")
@@ -129,10 +160,10 @@ def zone_distances(pings: DataFrame, catalogue: ZoneCatalogue) -> DataFrame:
         raise ValueError(
             "every ping-zone pair is requested; this report needs a catalogue of at most "
             "max_inline_zones zones")
-    pairs = F.transform(catalogue.array(), lambda z: F.struct(
-        z["zone_id"].alias("zone_id"),
-        haversine_m(lat, lon, z["lat"], z["lon"]).alias("distance_m"),
-        z["radius_m"].alias("radius_m")))
+    pairs = F.array(*[F.struct(
+        F.lit(z.zone_id).alias("zone_id"),
+        haversine_m(lat, lon, F.lit(float(z.lat)), F.lit(float(z.lon))).alias("distance_m"),
+        F.lit(float(z.radius_m)).alias("radius_m")) for z in catalogue.rows])
     out = pings.withColumn("_p", F.explode(pairs))
     return (out.withColumn("zone_id", F.col("_p.zone_id"))
             .withColumn("distance_m", F.col("_p.distance_m"))

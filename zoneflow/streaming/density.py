@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from zoneflow.operators.density import windowed_zone_density
-from zoneflow.operators.spatial import ZoneCatalogue, contains_point
+from zoneflow.operators.spatial import ZoneCatalogue, zone_hit_array
 
 from zoneflow.sinks.tables import ZONE_DENSITY, write_table
 from zoneflow.sources.messages import normalize_positions, parse_messages
@@ -27,7 +27,7 @@ def density_stream(messages: DataFrame, catalogue: ZoneCatalogue, window_seconds
     if not catalogue.inline:
         raise ValueError("the streaming density job needs an inline-sized zone catalogue")
     pings = normalize_positions(parse_messages(messages)).withWatermark("event_time", allowance)
-    hits = F.filter(catalogue.array(), contains_point(F.col("latitude"), F.col("longitude")))
+    hits = zone_hit_array(catalogue, F.col("latitude"), F.col("longitude"))
     pairs = (pings.withColumn("_zone", F.explode_outer(hits))
              .where(F.col("_zone").isNotNull())
              .select("event_time", "vehicle_id", "route_id",
