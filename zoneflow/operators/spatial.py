@@ -111,11 +111,16 @@ def zone_hits(catalogue: ZoneCatalogue, lat: Column, lon: Column, value=None) ->
 
 
 def zone_hit_array(catalogue: ZoneCatalogue, lat: Column, lon: Column, value=None) -> Column:
-    """The non-null ``zone_hits`` as an array (empty when the point is in no zone)."""
+    """The non-null ``zone_hits`` as an array (empty when the point is in no zone).
+
+    The per-zone tests are evaluated without code generation (a generated method
+    for a whole catalogue would exceed the JVM's method size); the bounding-box
+    guard short-circuits, so a far zone costs two comparisons.
+    """
+    kind = "struct<zone_id:string,zone_name:string>" if value is None else "string"
     hits = zone_hits(catalogue, lat, lon, value)
     if not hits:
-        return F.array_compact(F.array(F.lit(None).cast("struct<zone_id:string,zone_name:string>")
-                                       if value is None else F.lit(None).cast("string")))
+        return F.array().cast(f"array<{kind}>")
     return F.array_compact(F.array(*hits))
 
 

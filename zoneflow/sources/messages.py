@@ -91,6 +91,16 @@ def _json_value(value: str = "value"):
                        {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": _CORRUPT})
 
 
+def _with_parsed(messages: DataFrame) -> DataFrame:
+    """Add the parsed value as ``_j``, evaluated once per message.
+
+    The parse sits in a one-element generator: filters on parsed fields cannot be
+    pushed below it, so the optimizer does not copy the (uncompiled) JSON parse
+    into every predicate that reads a field.
+    """
+    return messages.withColumn("_j", F.explode(F.array(_json_value())))
+
+
 def _valid_json():
     return F.col("_j").isNotNull() & F.col(f"_j.{_CORRUPT}").isNull()
 
@@ -102,7 +112,7 @@ def parse_messages(messages: DataFrame) -> DataFrame:
     columns are then null. Message coordinates (partition, offset, time, key) are kept.
     ``timestamp`` accepts a JSON number or numeric text and truncates any fraction.
     """
-    out = messages.withColumn("_j", _json_value())
+    out = _with_parsed(messages)
     valid = _valid_json()
 
     def field(name, expr=None):
@@ -144,7 +154,7 @@ def invalid_messages(messages: DataFrame) -> DataFrame:
     """Messages the jobs drop, with the reason: 'invalid_json' when the value is not
     one complete JSON object, else 'missing_coordinates'. Together with
     ``normalize_positions`` this accounts for every message exactly once."""
-    j = messages.withColumn("_j", _json_value())
+    j = _with_parsed(messages)
     has_coords = F.col("_j.latitude").isNotNull() & F.col("_j.longitude").isNotNull()
     reason = (F.when(~_valid_json(), F.lit("invalid_json"))
               .when(~has_coords, F.lit("missing_coordinates")))
