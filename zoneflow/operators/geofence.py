@@ -100,13 +100,14 @@ class Geofence:
                       .withColumn("chunk", chunk_of(F.col("order_time"), params.chunk_seconds)))
         self._stepped = None
         self._changes = None
+        self._kept_pings = None
 
     # -- scans ----------------------------------------------------------------
     def stepped(self) -> DataFrame:
         """Pings with ``prev_zone_ids``, ``entered`` and ``exited`` (sorted arrays)."""
         if self._stepped is None:
             initial = self.state.zone_sets if self.state is not None else None
-            d = previous_value(self.pings, ["vehicle_id"], ORDER, "chunk",
+            d = previous_value(self._source(), ["vehicle_id"], ORDER, "chunk",
                                F.col("zone_ids"), "prev_zone_ids", initial)
             prev = F.coalesce(F.col("prev_zone_ids"), F.array().cast("array<string>"))
             self._stepped = self._keep(
@@ -134,6 +135,13 @@ class Geofence:
             self._changes = self._keep(rows.withColumn("start_us", F.col("visit.start_us")))
         return self._changes
 
+    def _source(self) -> DataFrame:
+        """The tagged pings, stored once: the ordered scan reads them twice (rows
+        and chunk summaries) and would otherwise parse the source twice."""
+        if self._kept_pings is None:
+            self._kept_pings = self._keep(self.pings)
+        return self._kept_pings
+
     def _keep(self, df: DataFrame) -> DataFrame:
         if not self.materialize:
             return df
@@ -292,12 +300,14 @@ def _dwell_chunked(cand: DataFrame, p: GeofenceParams, state) -> DataFrame:
     chunks = (first.withColumn("dchunk", F.floor(F.col("t_us") / F.lit(size)).cast("bigint"))
               .groupBy(*visit, "dchunk")
               .agg(F.sort_array(F.collect_list(F.struct("t_us", "p"))).alias("cs")))
-    chain_out = (f"aggregate(cs, CAST(NULL AS BIGINT), (last, c) -> CASE WHEN c.t_us >= e AND "
-                 f"(last IS NULL OR c.t_us >= last + {rep}) THEN c.t_us ELSE last END)")
-    entries = (f"transform(concat(filter(cs, c -> c.t_us <= dchunk * {size} + {rep}), "
-               f"slice(filter(cs, c -> c.t_us > dchunk * {size} + {rep}), 1, 1)), c -> c.t_us)")
-    chunks = chunks.withColumn(
-        "pairs", F.expr(f"transform({entries}, e -> named_struct('e', e, 'out', {chain_out}))"))
+    chain_out = (f"aggregate(ts, CAST(NULL AS BIGINT), (last, c) -> CASE WHEN c >= e AND "
+                 f"(last IS NULL OR c >= last + {rep}) THEN c ELSE last END)")
+    entries = (f"concat(filter(ts, c -> c <= dchunk * {size} + {rep}), "
+               f"slice(filter(ts, c -> c > dchunk * {size} + {rep}), 1, 1))")
+    chunks = (chunks.withColumn("ts", F.expr("transform(cs, c -> c.t_us)"))
+              .withColumn("pairs", F.expr(
+                  f"transform({entries}, e -> named_struct('e', e, 'out', {chain_out}))"))
+              .drop("ts"))
     per_visit = (chunks.groupBy(*visit)
                  .agg(F.sort_array(F.collect_list(F.struct("dchunk", "pairs"))).alias("chs")))
     if state is not None:
