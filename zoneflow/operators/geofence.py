@@ -16,7 +16,7 @@ is compared with the set at the vehicle's previous ping:
 The batch form expresses this with DataFrame operations: the previous zone set
 and the visit start are ordered scans (see ``operators.scan``), alerts are a
 grouped minimum per visit, transitions a scan over the pings that change zones,
-and the DWELL recurrence is resolved per time chunk (see ``_dwell_events``).
+and the DWELL recurrence is resolved per time chunk (see ``_dwell_chunked``).
 """
 
 from __future__ import annotations
