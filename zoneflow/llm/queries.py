@@ -17,7 +17,7 @@ from zoneflow.llm.passages import drop_repeated_passages
 from zoneflow.llm.sharding import shard_documents
 from zoneflow.llm.tables import WorkFolder
 from zoneflow.llm.token_files import read_token_files, write_token_files
-from zoneflow.llm.tokens import encoder_factory, split_spaced, split_words
+from zoneflow.llm.tokens import encoder_factory
 from zoneflow.llm.toxicity import held_out, score_toxicity, train_on_labels
 
 
@@ -47,7 +47,7 @@ def repeated_passages(spark: SparkSession, tables: str) -> DataFrame:
 def token_files(spark: SparkSession, tables: str) -> DataFrame:
     """Token files of all documents, read back: where each document lies and what it holds."""
     work = WorkFolder(spark, "token_files")
-    files = write_token_files(_documents(spark, tables), work, encoder_factory(spark, _vocabulary("word_bpe_49k.json"), split_words))
+    files = write_token_files(_documents(spark, tables), work, encoder_factory(spark, _vocabulary("word_bpe_49k.json"), spaced=False))
     return read_token_files(files).select(
         "doc_id", "start", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"), F.crc32("ids").alias("ids_crc32")
     )
@@ -65,7 +65,7 @@ def source_mixture(spark: SparkSession, tables: str) -> DataFrame:
 
 def packed_sequences(spark: SparkSession, tables: str) -> DataFrame:
     """Every piece of every document in training sequences of 1024 tokens."""
-    packed = pack_documents(_documents(spark, tables), encoder_factory(spark, _vocabulary("byte_bpe_50k.json"), split_spaced))
+    packed = pack_documents(_documents(spark, tables), encoder_factory(spark, _vocabulary("byte_bpe_50k.json"), spaced=True))
     return packed.select(
         "doc_id", "start", (F.octet_length("ids") / 4).cast("long").alias("length"), F.crc32("ids").alias("ids_crc32"),
         "doc_tokens", "sequence_id", "offset",

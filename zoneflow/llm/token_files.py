@@ -159,4 +159,4 @@ def read_token_files(files: DataFrame) -> DataFrame:
                 if rows:
                     yield pa.record_batch([pa.array(c, f.type) for c, f in zip(zip(*rows, strict=True), schema, strict=True)], schema)
 
-    return files.select("path", "start").repartition("path").mapInArrow(read, "doc_id long, start long, ids binary")
+    return files.select("path", "start").repartition(max(1, files.count()), "path").mapInArrow(read, "doc_id long, start long, ids binary")

@@ -2,64 +2,87 @@
 
 from __future__ import annotations
 
+import os
 import re
-from collections.abc import Callable, Iterable
+from array import array
+from collections.abc import Callable
+from functools import lru_cache
 from pathlib import Path
 
-import numpy as np
 from pyspark.sql import SparkSession
 
+_LATIN = "A-Za-zÀ-ÖØ-öø-ÿ"
 #: Control characters that Python counts as white space and the tokenizers do not.
 _UNSURE = re.compile("[\x1c-\x1f]")
 #: A word with the single space before it, or a run of white space, as byte-level vocabularies split texts.
 _SPACED = re.compile(r" ?\S+|\s+(?!\S)|\s+")
-
-
-def split_spaced(text: str) -> list[str]:
-    """Parts that a byte-level vocabulary encodes independently of each other."""
-    return _SPACED.findall(text)
-
-
-def split_words(text: str) -> list[str]:
-    """Parts that a vocabulary which drops white space encodes independently of each other."""
-    return text.split()
+#: Letters, then punctuation: two pieces for every vocabulary here, and no accents to compose.
+_PLAIN = re.compile(f"( ?[{_LATIN}]+)([.,;:!?]*)")
 
 
 class TextEncoder:
     """Ids of texts as little-endian unsigned 32-bit integers.
 
-    Texts are divided where the vocabulary's own rules always divide them, and the ids
-    of each distinct part are remembered, since most words of a corpus recur.
+    Texts are divided where the vocabulary's own rules always divide them, and the ids of
+    each part are remembered, since most words of a corpus recur. Plain words go straight
+    to the vocabulary's merges; everything else through the whole tokenizer.
+
+    spaced: the vocabulary keeps case and the space before a word (byte-level); otherwise
+    it drops white space and lowers letters.
     """
 
-    def __init__(self, vocabulary: str, split: Callable[[str], list[str]], most_parts: int = 300_000):
+    def __init__(self, vocabulary: str, spaced: bool, most_parts: int = 250_000):
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs one task for each core already
         from tokenizers import Tokenizer
+        from tokenizers.pre_tokenizers import ByteLevel
 
         self._tokenizer = Tokenizer.from_str(vocabulary)
-        self._split = split
+        self._merge = self._tokenizer.model.tokenize
+        self._split = _SPACED.findall if spaced else str.split
+        self._lower = not spaced
+        to_bytes = ByteLevel(add_prefix_space=False, use_regex=False)
+        letters = [" ", *(chr(c) for c in range(0xC0, 0x100))]
+        self._bytes = {ord(c): to_bytes.pre_tokenize_str(c)[0][0] for c in letters}
         self._known: dict[str, bytes] = {}
+        self._older: dict[str, bytes] = {}
         self._most = most_parts
 
-    def _ids(self, parts: list[str]) -> Iterable[bytes]:
-        for found in self._tokenizer.encode_batch_fast(parts, add_special_tokens=False):
-            yield np.array(found.ids, "<u4").tobytes()
+    def _encode_whole(self, text: str) -> bytes:
+        return array("I", self._tokenizer.encode(text, add_special_tokens=False).ids).tobytes()
+
+    def _encode_part(self, part: str) -> bytes:
+        plain = _PLAIN.fullmatch(part)
+        if not plain:
+            return self._encode_whole(part)
+        word, marks = plain.groups()
+        ids = [t.id for t in self._merge((word.lower() if self._lower else word).translate(self._bytes))]
+        if marks:
+            ids += [t.id for t in self._merge(marks)]
+        return array("I", ids).tobytes()
 
     def encode(self, text: str) -> bytes:
         if _UNSURE.search(text):
-            return next(iter(self._ids([text])))
-        parts = self._split(text)
-        known = self._known
-        try:
-            return b"".join([known[p] for p in parts])
-        except KeyError:
+            return self._encode_whole(text)
+        parts, known = self._split(text), self._known
+        found = list(map(known.get, parts))
+        if None in found:
             if len(known) > self._most:
-                known.clear()
-            new = list({p for p in parts if p not in known})
-            known.update(zip(new, self._ids(new), strict=True))
-            return b"".join([known[p] for p in parts])
+                self._older, self._known = known, {}
+                known = self._known
+            for i, ids in enumerate(found):
+                if ids is None:
+                    part = parts[i]
+                    found[i] = known[part] = known.get(part) or self._older.get(part) or self._encode_part(part)
+        return b"".join(found)
+
+
+@lru_cache(maxsize=2)
+def _encoder(vocabulary: str, spaced: bool) -> TextEncoder:
+    """One encoder for all tasks of a Python worker, so that they share what it remembers."""
+    return TextEncoder(vocabulary, spaced)
 
 
-def encoder_factory(spark: SparkSession, vocabulary_file: str, split: Callable[[str], list[str]]) -> Callable[[], TextEncoder]:
+def encoder_factory(spark: SparkSession, vocabulary_file: str, spaced: bool) -> Callable[[], TextEncoder]:
     """Makes the encoder inside a task. The vocabulary, a few megabytes, is sent once to each executor."""
     vocabulary = spark.sparkContext.broadcast(Path(vocabulary_file).read_text(encoding="utf-8"))
-    return lambda: TextEncoder(vocabulary.value, split)
+    return lambda: _encoder(vocabulary.value, spaced)

@@ -5,8 +5,9 @@ from __future__ import annotations
 import math
 import re
 from collections import Counter
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass, replace
+from functools import lru_cache
 
 import pyarrow as pa
 import zstandard
@@ -58,7 +59,7 @@ class ToxicityModel:
     rest: int = 3
     threshold: float = 3.0
 
-    def distances(self, most_known: int = 500_000):
+    def distances(self, most_known: int = 500_000) -> Callable[[str], int]:
         """A function from a text to its largest distance, which remembers words."""
         after_toxic, after_ordinary, known = _Lengths(self.toxic), _Lengths(self.ordinary), {}
 
@@ -78,6 +79,12 @@ class ToxicityModel:
         return 1 / (1 + math.exp(self.threshold - distance))
 
 
+@lru_cache(maxsize=1)
+def _distances(model: ToxicityModel) -> Callable[[str], int]:
+    """One function for all tasks of a Python worker, so that they share what it remembers."""
+    return model.distances()
+
+
 def _document_counts(texts: Iterable[str]) -> tuple[Counter, int]:
     counts, n = Counter(), 0
     for text in texts:
@@ -113,14 +120,14 @@ def held_out(doc_id: str = "doc_id") -> Column:
 
 
 def train_on_labels(docs: DataFrame, labels: DataFrame) -> ToxicityModel:
-    """A model from at most SAMPLE toxic and SAMPLE ordinary distinct texts that are not held out."""
-    labelled = labels.where(~held_out() & F.col("toxic").isin(0, 1)).select("doc_id", "toxic")
-    texts = docs.select("doc_id", "text").where("length(text) > 0").join(labelled, "doc_id").select("toxic", "text")
-    chosen = {
-        kind: list(dict.fromkeys(r[0] for r in texts.where(F.col("toxic") == kind).select("text")
-                                 .orderBy(F.xxhash64("text"), "text").limit(SAMPLE).toLocalIterator()))
-        for kind in (1, 0)
-    }
+    """A model from at most SAMPLE toxic and SAMPLE ordinary documents that are not held out."""
+    labelled = labels.where(~held_out()).select("doc_id", "toxic")
+    few = [labelled.where(F.col("toxic") == kind).orderBy(F.xxhash64("doc_id"), "doc_id").limit(SAMPLE) for kind in (1, 0)]
+    texts = docs.select("doc_id", "text").where("length(text) > 0").join(F.broadcast(few[0].union(few[1])), "doc_id")
+    chosen: dict[int, dict[str, None]] = {1: {}, 0: {}}
+    for row in sorted(texts.select("toxic", "text").collect()):
+        chosen[row["toxic"]][row["text"]] = None
+    chosen = {kind: list(found) for kind, found in chosen.items()}
     return train(chosen[1], chosen[0])
 
 
@@ -132,7 +139,7 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     bound_batches(docs.sparkSession)
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        distance = model.distances()
+        distance = _distances(model)
         for batch in batches:
             scores = [model.score(distance(t)) if t else model.score(0) for t in batch.column("text").to_pylist()]
             yield pa.record_batch([batch.column("doc_id"), pa.array(scores, pa.float64())], ["doc_id", "score"])
@@ -144,7 +151,7 @@ def drop_toxic(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     """The documents that do not count as toxic, all columns unchanged."""
 
     def clean(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        distance = model.distances()
+        distance = _distances(model)
         for batch in batches:
             yield batch.filter(pa.array([not t or model.score(distance(t)) < 0.5 for t in batch.column("text").to_pylist()], pa.bool_()))
 
