@@ -11,7 +11,7 @@ from zoneflow.llm.mixing import mixed_documents
 from zoneflow.llm.near_dedup import drop_near_duplicates
 from zoneflow.llm.packing import pack_documents
 from zoneflow.llm.tables import WorkFolder
-from zoneflow.llm.tokens import encoder_factory, split_spaced
+from zoneflow.llm.tokens import encoder_factory
 from zoneflow.llm.toxicity import drop_toxic, train_on_labels
 
 
@@ -38,7 +38,7 @@ def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Pieces of all documents with their ids and places in sequences of 1024 tokens."""
     vocabulary = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
-    return pack_documents(docs, encoder_factory(spark, vocabulary, split_spaced))
+    return pack_documents(docs, encoder_factory(spark, vocabulary, spaced=True))
 
 
 STAGES = [
