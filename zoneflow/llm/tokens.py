@@ -17,7 +17,7 @@ _UNSURE = re.compile("[\x1c-\x1f]")
 #: A word with the single space before it, or a run of white space, as byte-level vocabularies split texts.
 _SPACED = re.compile(r" ?\S+|\s+(?!\S)|\s+")
 #: Letters, then punctuation: two pieces for every vocabulary here, and no accents to compose.
-_PLAIN = re.compile(f"( ?[{_LATIN}]+)([.,;:!?]*)")
+_PLAIN = re.compile(f"( ?[{_LATIN}]+)([.,;:!?]{0,4})")
 
 
 class TextEncoder:
@@ -43,6 +43,8 @@ class TextEncoder:
         to_bytes = ByteLevel(add_prefix_space=False, use_regex=False)
         letters = [" ", *(chr(c) for c in range(0xC0, 0x100))]
         self._bytes = {ord(c): to_bytes.pre_tokenize_str(c)[0][0] for c in letters}
+        self._space = self._bytes[ord(" ")]
+        self._marks: dict[str, bytes] = {}
         self._known: dict[str, bytes] = {}
         self._older: dict[str, bytes] = {}
         self._most = most_parts
@@ -55,10 +57,15 @@ class TextEncoder:
         if not plain:
             return self._encode_whole(part)
         word, marks = plain.groups()
-        ids = [t.id for t in self._merge((word.lower() if self._lower else word).translate(self._bytes))]
+        if self._lower:
+            word = word.lower()
+        word = word.replace(" ", self._space) if word.isascii() else word.translate(self._bytes)
+        ids = array("I", [t.id for t in self._merge(word)]).tobytes()
         if marks:
-            ids += [t.id for t in self._merge(marks)]
-        return array("I", ids).tobytes()
+            if marks not in self._marks:
+                self._marks[marks] = array("I", [t.id for t in self._merge(marks)]).tobytes()
+            ids += self._marks[marks]
+        return ids
 
     def encode(self, text: str) -> bytes:
         if _UNSURE.search(text):
