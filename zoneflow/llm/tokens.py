@@ -31,7 +31,7 @@ class TextEncoder:
     it drops white space and lowers letters.
     """
 
-    def __init__(self, vocabulary: str, spaced: bool, most_parts: int = 250_000):
+    def __init__(self, vocabulary: str, spaced: bool, most_parts: int = 600_000):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs one task for each core already
         from tokenizers import Tokenizer
         from tokenizers.pre_tokenizers import ByteLevel
@@ -57,10 +57,11 @@ class TextEncoder:
         if not plain:
             return self._encode_whole(part)
         word, marks = plain.groups()
-        if self._lower:
-            word = word.lower()
-        word = word.replace(" ", self._space) if word.isascii() else word.translate(self._bytes)
-        ids = array("I", [t.id for t in self._merge(word)]).tobytes()
+        ids = marks and (self._known.get(word) or self._older.get(word))
+        if not ids:
+            plain = word.lower() if self._lower else word
+            plain = plain.replace(" ", self._space) if plain.isascii() else plain.translate(self._bytes)
+            ids = self._known[word] = array("I", [t.id for t in self._merge(plain)]).tobytes()
         if marks:
             if marks not in self._marks:
                 self._marks[marks] = array("I", [t.id for t in self._merge(marks)]).tobytes()
