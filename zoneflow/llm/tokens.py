@@ -16,10 +16,18 @@ _LATIN = "A-Za-zÀ-ÖØ-öø-ÿ"
 _UNSURE = re.compile("[\x1c-\x1f]")
 #: A word with the single space before it, or a run of white space, as byte-level vocabularies split texts.
 _SPACED = re.compile(r" ?\S+|\s+(?!\S)|\s+")
+#: Parts that lie in a longer run of white space, where only the pattern above divides rightly.
+_AWKWARD = re.compile(r"|.*\s|\s\s.*", re.DOTALL)
 #: Letters, then punctuation: two pieces for every vocabulary here, and no accents to compose.
 _PLAIN = re.compile(f"( ?[{_LATIN}]+)([.,;:!?]{0,4})")
 
 
+def _split_spaced(text: str) -> list[str]:
+    """What the pattern finds where white space is single, much faster."""
+    parts = text.replace(" ", "\x1f ").replace("\n", "\x1f\n\x1f").split("\x1f")
+    return parts[parts[0] == "" : len(parts) - (parts[-1] == "")]
+
+
 class TextEncoder:
     """Ids of texts as little-endian unsigned 32-bit integers.
 
@@ -38,7 +46,7 @@ class TextEncoder:
 
         self._tokenizer = Tokenizer.from_str(vocabulary)
         self._merge = self._tokenizer.model.tokenize
-        self._split = _SPACED.findall if spaced else str.split
+        self._split = _split_spaced if spaced else str.split
         self._lower = not spaced
         to_bytes = ByteLevel(add_prefix_space=False, use_regex=False)
         letters = [" ", *(chr(c) for c in range(0xC0, 0x100))]
@@ -71,7 +79,11 @@ class TextEncoder:
     def encode(self, text: str) -> bytes:
         if _UNSURE.search(text):
             return self._encode_whole(text)
-        parts, known = self._split(text), self._known
+        return self._join(self._split(text), True) or self._join(_SPACED.findall(text), False) or b""
+
+    def _join(self, parts: list[str], check: bool) -> bytes | None:
+        """The ids of all parts; None if a part turns out to be awkward."""
+        known = self._known
         found = list(map(known.get, parts))
         if None in found:
             if len(known) > self._most:
@@ -80,7 +92,11 @@ class TextEncoder:
             for i, ids in enumerate(found):
                 if ids is None:
                     part = parts[i]
-                    found[i] = known[part] = known.get(part) or self._older.get(part) or self._encode_part(part)
+                    if check and part != "\n" and _AWKWARD.fullmatch(part):
+                        return None
+                    found[i] = ids = known.get(part) or self._older.get(part) or self._encode_part(part)
+                    if not _AWKWARD.fullmatch(part) or part == "\n":
+                        known[part] = ids
         return b"".join(found)
 
 
