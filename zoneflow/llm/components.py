@@ -27,6 +27,25 @@ def spanning_links(linked: np.ndarray, left: np.ndarray, right: np.ndarray) -> t
     return ids[ids != lows], lows[ids != lows]
 
 
+def fewest_links(a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """As few links as keep together what the given ones join: each id with the smallest of its group."""
+    ids, places = np.unique(np.concatenate([a, b]), return_inverse=True)
+    left, right = places[: len(a)], places[len(a) :]
+    low = np.arange(len(ids))
+    while len(left):
+        least = np.minimum(low[left], low[right])
+        new = low.copy()
+        for side in (left, right):
+            np.minimum.at(new, side, least)
+            np.minimum.at(new, low[side], least)
+        new = new[new]
+        if (new == low).all():
+            break
+        low = new
+    own = np.flatnonzero(low != np.arange(len(ids)))
+    return ids[own], ids[low[own]]
+
+
 def components(links: DataFrame, work: WorkFolder) -> DataFrame:
     """For each id in links (a, b): node and component, the smallest id that links lead to.
 

@@ -10,7 +10,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from zoneflow.llm.components import components, spanning_links
+from zoneflow.llm.components import components, fewest_links, spanning_links
 from zoneflow.llm.passages import pack_heads, unpack_heads
 from zoneflow.llm.similar_sets import keys, similar
 from zoneflow.llm.tables import WorkFolder, bound_batches, with_groups
@@ -96,7 +96,7 @@ def candidate_links(docs: DataFrame, n: int, threshold: Fraction) -> DataFrame:
             first = np.ones(len(found), bool)
             first[1:] = found[1:] != found[:-1]
             leaders = ids[first][np.cumsum(first) - 1]
-            links = np.unique(np.stack([ids, leaders], 1)[ids != leaders], axis=0)
+            links = np.stack(fewest_links(ids[ids != leaders], leaders[ids != leaders]), 1)
             found, ids = found[first], ids[first]
             cuts = np.searchsorted(found, np.arange(1 << bits, dtype=np.uint64) << np.uint64(64 - bits) if bits else np.zeros(1, np.uint64))
             for group, (low, high) in enumerate(zip(cuts, [*cuts[1:], len(found)], strict=True)):
@@ -117,8 +117,8 @@ def candidate_links(docs: DataFrame, n: int, threshold: Fraction) -> DataFrame:
             found, ids = found[order], ids[order]
             same = found[1:] == found[:-1]
             links.append(np.stack([ids[1:][same], ids[:-1][same]], 1))
-        both = np.unique(np.concatenate(links), axis=0)
-        return pa.table({"a": both[:, 0], "b": both[:, 1]})
+        both = np.concatenate(links)
+        return pa.table(dict(zip(("a", "b"), fewest_links(both[:, 0], both[:, 1]), strict=True)))
 
     sent = docs.select("doc_id", "text").mapInArrow(send, "group long, keys binary, ids binary, links binary")
     return sent.groupBy("group").applyInArrow(meet, "a long, b long")
@@ -169,7 +169,9 @@ def near_duplicates(docs: DataFrame, work: WorkFolder, n: int = 5, threshold: Fr
     families = components(candidate_links(docs, n, threshold), work)
     leaders = classes.select(F.col("leader").alias("node"))
     members = work.keep(families.join(leaders, "node"))
-    texts = work.keep(docs.select("doc_id", "text").join(members.withColumnRenamed("node", "doc_id"), "doc_id").dropDuplicates(["doc_id"]))
+    # Members grow with the documents: a merge join moves each text once at any size.
+    members = members.withColumnRenamed("node", "doc_id").hint("merge")
+    texts = work.keep(docs.select("doc_id", "text").join(members, "doc_id").dropDuplicates(["doc_id"]))
     tiles = texts.groupBy("component").agg(
         F.ceil(F.greatest(F.sum(F.octet_length("text")) / TILE_BYTES, F.count("*") / TILE_DOCUMENTS)).cast("int").alias("tiles"), F.count("*").alias("members")
     ).where("members > 1")
