@@ -58,7 +58,9 @@ def exact_duplicates(docs: DataFrame, work: WorkFolder, keep_largest: bool = Tru
 
 def drop_exact_duplicates(docs: DataFrame, work: WorkFolder, keep_largest: bool = True) -> DataFrame:
     """The documents with one row for each distinct text, all columns unchanged."""
-    found = exact_duplicates(docs, work, keep_largest)
-    losers = found.where(~F.col("kept")).select(F.col("doc_id").alias("_loser")).distinct()
+    found = work.keep(exact_duplicates(docs, work, keep_largest))
+    # A hash join builds on the identifiers alone, so that texts are moved once and never sorted.
+    losers = found.where(~F.col("kept")).select(F.col("doc_id").alias("_loser")).distinct().hint("shuffle_hash")
     left = docs.join(losers, docs["doc_id"].eqNullSafe(losers["_loser"]), "left_anti")
-    return left.dropDuplicates(["doc_id", "text"])
+    repeated = found.where("kept").groupBy("doc_id").count().where("count > 1")
+    return left if repeated.isEmpty() else left.dropDuplicates(["doc_id", "text"])

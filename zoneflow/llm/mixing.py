@@ -95,6 +95,6 @@ def training_order(mixed: DataFrame) -> DataFrame:
 def mixed_documents(docs: DataFrame, work: WorkFolder, **options) -> DataFrame:
     """The documents in training order, once for each pass that takes at least half of their words."""
     mixed = mix_sources(docs, work, **options).select(F.col("doc_id").alias("_id"), F.explode("passes").alias("_pass"), "size")
-    taken = mixed.where(F.col("_pass.words") * 2 >= F.col("size")).select("_id", F.col("_pass.position").alias("_position"))
+    taken = mixed.where(F.col("_pass.words") * 2 >= F.col("size")).select("_id", F.col("_pass.position").alias("_position")).hint("shuffle_hash")
     rows = docs.join(taken, docs["doc_id"].eqNullSafe(taken["_id"])).drop("_id")
     return rows.repartitionByRange("_position", "doc_id").sortWithinPartitions("_position", "doc_id").drop("_position")

@@ -169,9 +169,9 @@ def near_duplicates(docs: DataFrame, work: WorkFolder, n: int = 5, threshold: Fr
     families = components(candidate_links(docs, n, threshold), work)
     leaders = classes.select(F.col("leader").alias("node"))
     members = work.keep(families.join(leaders, "node"))
-    # Members grow with the documents: a merge join moves each text once at any size.
-    members = members.withColumnRenamed("node", "doc_id").hint("merge")
-    texts = work.keep(docs.select("doc_id", "text").join(members, "doc_id").dropDuplicates(["doc_id"]))
+    # Members grow with the documents; this join moves each text once at any size and sorts none.
+    members = members.withColumnRenamed("node", "doc_id").hint("shuffle_hash")
+    texts = work.keep(docs.select("doc_id", "text").join(members, "doc_id"))
     tiles = texts.groupBy("component").agg(
         F.ceil(F.greatest(F.sum(F.octet_length("text")) / TILE_BYTES, F.count("*") / TILE_DOCUMENTS)).cast("int").alias("tiles"), F.count("*").alias("members")
     ).where("members > 1")
@@ -189,5 +189,5 @@ def near_duplicates(docs: DataFrame, work: WorkFolder, n: int = 5, threshold: Fr
 def drop_near_duplicates(docs: DataFrame, work: WorkFolder, n: int = 5, threshold: Fraction = Fraction(4, 5)) -> DataFrame:
     """The documents with one of each group of near duplicates, all columns unchanged."""
     found = near_duplicates(docs, work, n, threshold)
-    losers = work.keep(found.where("component_id <> doc_id").select(F.col("doc_id").alias("_loser")).distinct())
+    losers = work.keep(found.where("component_id <> doc_id").select(F.col("doc_id").alias("_loser")).distinct()).hint("shuffle_hash")
     return docs.join(losers, docs["doc_id"] == losers["_loser"], "left_anti")

@@ -39,7 +39,7 @@ class TextEncoder:
     it drops white space and lowers letters.
     """
 
-    def __init__(self, vocabulary: str, spaced: bool, most_parts: int = 600_000):
+    def __init__(self, vocabulary: str, spaced: bool, most_parts: int = 450_000):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs one task for each core already
         from tokenizers import Tokenizer
         from tokenizers.pre_tokenizers import ByteLevel

@@ -7,7 +7,6 @@ import re
 from collections import Counter
 from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass, replace
-from functools import lru_cache
 
 import pyarrow as pa
 import zstandard
@@ -59,7 +58,7 @@ class ToxicityModel:
     rest: int = 3
     threshold: float = 3.0
 
-    def distances(self, most_known: int = 500_000) -> Callable[[str], int]:
+    def distances(self, most_known: int = 300_000) -> Callable[[str], int]:
         """A function from a text to its largest distance, which remembers words."""
         after_toxic, after_ordinary, known = _Lengths(self.toxic), _Lengths(self.ordinary), {}
 
@@ -79,12 +78,6 @@ class ToxicityModel:
         return 1 / (1 + math.exp(self.threshold - distance))
 
 
-@lru_cache(maxsize=1)
-def _distances(model: ToxicityModel) -> Callable[[str], int]:
-    """One function for all tasks of a Python worker, so that they share what it remembers."""
-    return model.distances()
-
-
 def _document_counts(texts: Iterable[str]) -> tuple[Counter, int]:
     counts, n = Counter(), 0
     for text in texts:
@@ -139,7 +132,7 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     bound_batches(docs.sparkSession)
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        distance = _distances(model)
+        distance = model.distances()
         for batch in batches:
             scores = [model.score(distance(t)) if t else model.score(0) for t in batch.column("text").to_pylist()]
             yield pa.record_batch([batch.column("doc_id"), pa.array(scores, pa.float64())], ["doc_id", "score"])
@@ -151,7 +144,7 @@ def drop_toxic(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     """The documents that do not count as toxic, all columns unchanged."""
 
     def clean(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        distance = _distances(model)
+        distance = model.distances()
         for batch in batches:
             yield batch.filter(pa.array([not t or model.score(distance(t)) < 0.5 for t in batch.column("text").to_pylist()], pa.bool_()))
 
