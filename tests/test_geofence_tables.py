@@ -8,6 +8,7 @@ import pytest
 
 from tests.conftest import read_rows
 from tests import model
+from zoneflow.operators.spatial import ZoneCatalogue, tag_zones
 from zoneflow.plans import queries as q
 
 
@@ -56,3 +57,13 @@ def test_density_matches_model(spark, odd):
     got = sorted((model.micros(r.window_end), r.zone_id, r.vehicle_count, list(r.route_ids))
                  for r in q.density_job(spark, odd).collect())
     assert got == want
+
+
+def test_zones_match_across_the_date_line(spark):
+    # Made-up zones and pings: a full turn of longitude changes nothing, in both forms of the catalogue.
+    zones = spark.createDataFrame([("edge", "Edge", 10.0, 179.999, 500.0), ("home", "Home", 5.0, 20.0, 500.0)],
+                                  "zone_id string, zone_name string, lat double, lon double, radius_m double")
+    pings = spark.createDataFrame([(0, 10.0, -179.999), (1, 5.0, 380.0), (2, 10.0, 179.0)], "id int, latitude double, longitude double")
+    for limit in (256, 0):
+        tagged = tag_zones(pings, ZoneCatalogue(zones, max_inline_zones=limit), ["id"]).orderBy("id").collect()
+        assert [r.zone_ids for r in tagged] == [["edge"], ["home"], []]

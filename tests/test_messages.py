@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+import datetime as dt
 from tests import model
 from tests.conftest import read_rows
 from zoneflow.plans import queries as q
+from zoneflow.sources.messages import MESSAGE_SCHEMA, normalize_positions, parse_messages
 
 
 def test_parse_matches_python(spark, odd):
@@ -34,3 +36,21 @@ def test_quarantine_and_pings_partition_the_messages(spark, odd):
     bad = [(r.topic_partition, r.record_offset) for r in q.quarantined_messages(spark, odd).collect()]
     assert not set(good) & set(bad)
     assert set(good) | set(bad) == ids
+
+
+def test_valid_means_one_whole_object(spark):
+    # Made-up messages: odd field types stay valid, anything beside one object does not.
+    good = ['{"latitude": "1.0", "current_status": 2.0, "bearing": "90.5", "longitude": 3}', ' {"a": [1, {"b": 2}]} \n', "{}"]
+    bad = ['{"a": 1} junk', '{"a": 1}{"a": 2}', '{"a": 1},{"a": 2}', "{'a': 1}", '{"a": 1', "[]", "5", "null", "", None]
+    rows = [(0, i, dt.datetime(2026, 3, 1), "vehicle-positions", "k", v) for i, v in enumerate(good + bad)]
+    parsed = parse_messages(spark.createDataFrame(rows, MESSAGE_SCHEMA)).orderBy("record_offset").collect()
+    assert [r.valid for r in parsed] == [True] * len(good) + [False] * len(bad)
+    assert (parsed[0].latitude, parsed[0].longitude, parsed[0].bearing, parsed[0].current_status) == (1.0, 3.0, 90.5, 2)
+
+
+def test_impossible_reading_time_falls_back_to_message_time(spark):
+    sent = dt.datetime(2026, 3, 1)
+    value = '{"latitude": 1, "longitude": 2, "timestamp": 99999999999999}'
+    rows = [(0, 0, sent, "vehicle-positions", "k", value)]
+    ping = normalize_positions(parse_messages(spark.createDataFrame(rows, MESSAGE_SCHEMA))).first()
+    assert ping.event_time == sent

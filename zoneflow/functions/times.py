@@ -6,6 +6,8 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 MICROS = 1_000_000
+# Last second of the year 9999; larger numbers are no times.
+LAST_SECOND = 253_402_300_799
 
 
 def micros(ts: Column) -> Column:
@@ -19,9 +21,9 @@ def floor_seconds_between(later: Column, earlier: Column) -> Column:
 
 
 def event_time_or(seconds: Column, fallback: Column) -> Column:
-    """Epoch seconds as a timestamp; null or 0 falls back to ``fallback``."""
+    """Epoch seconds as a timestamp; null, 0 or no possible time falls back to ``fallback``."""
     return F.coalesce(
-        F.when(seconds.isNotNull() & (seconds != 0), F.timestamp_seconds(seconds)),
+        F.when((seconds != 0) & (F.abs(seconds) <= LAST_SECOND), F.timestamp_seconds(seconds)),
         fallback)
 
 

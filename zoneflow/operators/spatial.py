@@ -65,8 +65,12 @@ class ZoneCatalogue:
         return (self.zones
                 .withColumn("cell_lat", F.explode(F.sequence(
                     F.floor((F.col("lat") - dlat) / c), F.floor((F.col("lat") + dlat) / c))))
-                .withColumn("cell_lon", F.explode(F.sequence(
-                    F.floor((F.col("lon") - dlon) / c), F.floor((F.col("lon") + dlon) / c)))))
+                .withColumn("cell_lon", F.explode(F.array_distinct(F.transform(F.sequence(
+                    F.floor((F.col("lon") - dlon) / c), F.floor((F.col("lon") + dlon) / c)), self._around)))))
+
+    def _around(self, cell_lon: Column) -> Column:
+        """Longitudes a full turn apart have the same cell."""
+        return F.pmod(cell_lon, F.lit(round(360 / self.cell_deg)))
 
     def _grid_pairs(self, pings: DataFrame, how: str) -> DataFrame:
         c = self.cell_deg
@@ -74,7 +78,7 @@ class ZoneCatalogue:
             "cell_lat", "cell_lon",
             F.struct("zone_id", "zone_name", "lat", "lon", "radius_m").alias("_zone"))
         left = (pings.withColumn("cell_lat", F.floor(F.col("latitude") / c))
-                .withColumn("cell_lon", F.floor(F.col("longitude") / c)))
+                .withColumn("cell_lon", self._around(F.floor(F.col("longitude") / c))))
         inside = haversine_m(F.col("latitude"), F.col("longitude"),
                              F.col("_zone.lat"), F.col("_zone.lon")) <= F.col("_zone.radius_m")
         cond = ((left["cell_lat"] == cells["cell_lat"]) & (left["cell_lon"] == cells["cell_lon"])
@@ -102,7 +106,7 @@ def zone_hits(catalogue: ZoneCatalogue, lat: Column, lon: Column, value=None) ->
     for z in catalogue.rows:
         dlat, dlon = _box(z)
         near = ((F.abs(lat - F.lit(float(z.lat))) <= F.lit(dlat))
-                & (F.abs(lon - F.lit(float(z.lon))) <= F.lit(dlon)))
+                & (F.abs(F.pmod(lon - F.lit(float(z.lon) - 180.0), F.lit(360.0)) - 180.0) <= F.lit(dlon)))
         inside = haversine_m(lat, lon, F.lit(float(z.lat)), F.lit(float(z.lon))) <= F.lit(float(z.radius_m))
         hit = value(z) if value is not None else F.struct(
             F.lit(z.zone_id).alias("zone_id"), F.lit(z.zone_name).alias("zone_name"))

@@ -25,22 +25,20 @@ MESSAGE_SCHEMA = T.StructType([
     T.StructField("value", T.StringType()),
 ])
 
-_CORRUPT = "_corrupt_json"
-
-# JSON value of a message. Numeric fields that may come quoted are text here.
+# JSON value of a message. All fields are read as text, so that one of an unexpected
+# type becomes null and the message stays valid.
 VALUE_SCHEMA = T.StructType([
     T.StructField("entity_id", T.StringType()),
     T.StructField("trip_id", T.StringType()),
     T.StructField("route_id", T.StringType()),
     T.StructField("vehicle_id", T.StringType()),
-    T.StructField("latitude", T.DoubleType()),
-    T.StructField("longitude", T.DoubleType()),
-    T.StructField("bearing", T.DoubleType()),
-    T.StructField("current_status", T.IntegerType()),
+    T.StructField("latitude", T.StringType()),
+    T.StructField("longitude", T.StringType()),
+    T.StructField("bearing", T.StringType()),
+    T.StructField("current_status", T.StringType()),
     T.StructField("timestamp", T.StringType()),
     T.StructField("stop_id", T.StringType()),
     T.StructField("ingested_at", T.StringType()),
-    T.StructField(_CORRUPT, T.StringType()),
 ])
 
 PARSED_COLUMNS = [
@@ -86,23 +84,26 @@ def read_message_stream(spark: SparkSession, path: str | None = None,
     return reader.parquet(path)
 
 
-def _json_value(value: str = "value"):
-    return F.from_json(value, VALUE_SCHEMA,
-                       {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": _CORRUPT})
+def _json_objects(value: str = "value"):
+    """All JSON objects in a value: as an array's only element, an object can have nothing after it."""
+    inside = F.concat(F.lit("["), value, F.lit("]"))
+    return F.from_json(inside, T.ArrayType(VALUE_SCHEMA), {"allowSingleQuotes": "false"})
 
 
 def _with_parsed(messages: DataFrame) -> DataFrame:
-    """Add the parsed value as ``_j``, evaluated once per message.
+    """Add the parsed value as ``_j``, evaluated once per message; null unless it is one object.
 
     The parse sits in a one-element generator: filters on parsed fields cannot be
     pushed below it, so the optimizer does not copy the (uncompiled) JSON parse
     into every predicate that reads a field.
     """
-    return messages.withColumn("_j", F.explode(F.array(_json_value())))
+    parsed = messages.withColumn("_all", F.explode(F.array(_json_objects())))
+    whole = (F.size("_all") == 1) & F.rtrim(F.translate("value", "\t\r\n", "   ")).endswith("}")
+    return parsed.withColumn("_j", F.when(whole, F.get("_all", F.lit(0)))).drop("_all")
 
 
 def _valid_json():
-    return F.col("_j").isNotNull() & F.col(f"_j.{_CORRUPT}").isNull()
+    return F.col("_j").isNotNull()
 
 
 def parse_messages(messages: DataFrame) -> DataFrame:
@@ -123,7 +124,8 @@ def parse_messages(messages: DataFrame) -> DataFrame:
         "topic_partition", "record_offset", "message_time", "key",
         valid.alias("valid"),
         field("entity_id"), field("trip_id"), field("route_id"), field("vehicle_id"),
-        field("latitude"), field("longitude"), field("bearing"), field("current_status"),
+        *[field(name, F.expr(f"try_cast(_j.{name} AS DOUBLE)")) for name in ("latitude", "longitude", "bearing")],
+        field("current_status", F.expr("try_cast(try_cast(_j.current_status AS DECIMAL(38, 9)) AS INT)")),
         field("timestamp", F.expr(
             "try_cast(try_cast(trim(_j.timestamp) AS DECIMAL(38, 9)) AS BIGINT)")),
         field("stop_id"),

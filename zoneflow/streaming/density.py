@@ -40,7 +40,9 @@ def write_density_batch(table: str):
     """A ``foreachBatch`` function appending closed windows to the density table."""
 
     def write(batch: DataFrame, batch_id: int) -> None:
+        batch.persist()  # the write reads it twice, and the stateful aggregation must run once
         write_table(batch, table, ZONE_DENSITY, f"{batch_id:012d}")
+        batch.unpersist()
 
     return write
 
