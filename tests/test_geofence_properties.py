@@ -33,18 +33,6 @@ def test_chunk_size_does_not_change_results(spark, odd):
     assert _rows(hour.transitions()) == _rows(minute.transitions())
 
 
-def test_inline_and_grid_zone_matching_agree(spark, odd):
-    from zoneflow.operators.spatial import tag_zones
-    from zoneflow.plans.pipeline import message_pings
-
-    pings = message_pings(read_messages(spark, f"{odd}/position_messages.parquet"))
-    zones = read_zones(spark, f"{odd}/zones.parquet")
-    key = ["topic_partition", "record_offset"]
-    inline = tag_zones(pings, ZoneCatalogue(zones), key).select(*key, "zone_ids")
-    grid = tag_zones(pings, ZoneCatalogue(zones, max_inline_zones=0), key).select(*key, "zone_ids")
-    assert _rows(inline) == _rows(grid)
-
-
 def test_visits_match_model(spark, odd):
     zones = read_rows(f"{odd}/zones.parquet")
     pings = model.message_pings(read_rows(f"{odd}/position_messages.parquet"))

@@ -8,7 +8,7 @@ import pytest
 
 from tests.conftest import read_rows
 from tests import model
-from zoneflow.operators.spatial import ZoneCatalogue, tag_zones
+from zoneflow.operators.spatial import ZoneCatalogue, join_zones, tag_zones, zone_distances
 from zoneflow.plans import queries as q
 
 
@@ -60,10 +60,28 @@ def test_density_matches_model(spark, odd):
 
 
 def test_zones_match_across_the_date_line(spark):
-    # Made-up zones and pings: a full turn of longitude changes nothing, in both forms of the catalogue.
-    zones = spark.createDataFrame([("edge", "Edge", 10.0, 179.999, 500.0), ("home", "Home", 5.0, 20.0, 500.0)],
+    # Made-up zones and pings: a full turn changes nothing, nor does going over a pole.
+    zones = spark.createDataFrame([("edge", "Edge", 10.0, 179.999, 500.0), ("home", "Home", 5.0, 20.0, 500.0),
+                                   ("pole", "Pole", 89.9, 0.0, 50_000.0)],
                                   "zone_id string, zone_name string, lat double, lon double, radius_m double")
-    pings = spark.createDataFrame([(0, 10.0, -179.999), (1, 5.0, 380.0), (2, 10.0, 179.0)], "id int, latitude double, longitude double")
-    for limit in (256, 0):
-        tagged = tag_zones(pings, ZoneCatalogue(zones, max_inline_zones=limit), ["id"]).orderBy("id").collect()
-        assert [r.zone_ids for r in tagged] == [["edge"], ["home"], []]
+    pings = spark.createDataFrame([(0, 10.0, -179.999), (1, 5.0, 380.0), (2, 10.0, 179.0),
+                                   (3, 175.0, 200.0), (4, 89.8, 180.0), (5, 90.1, 180.0)], "id int, latitude double, longitude double")
+    tagged = tag_zones(pings, ZoneCatalogue(zones)).orderBy("id").collect()
+    assert [r.zone_ids for r in tagged] == [["edge"], ["home"], [], ["home"], ["pole"], ["pole"]]
+
+
+def test_many_zones_of_all_sizes(spark):
+    # Made-up zones, from a few metres to half the globe, against the distance to every zone.
+    zones = spark.range(700).selectExpr(
+        "concat('z', id) AS zone_id", "concat('Zone ', id) AS zone_name", "(id * 37) % 181 - 90.0D AS lat",
+        "(id * 53) % 361 - 180.0D AS lon", "pow(10.0D, id % 7 + 1) AS radius_m")
+    pings = spark.range(400).selectExpr(
+        "id", "(id * 37) % 181 - 90.0D + (id % 3) * 1e-4 AS latitude", "(id * 53) % 361 - 180.0D AS longitude")
+    catalogue = ZoneCatalogue(zones)
+    pairs = zone_distances(pings, catalogue)
+    assert pairs.count() == 700 * 400
+    want = sorted((r.id, r.zone_id) for r in pairs.where("inside").collect())
+    tagged = tag_zones(pings, catalogue).collect()
+    assert len(tagged) == 400
+    assert sorted((r.id, z) for r in tagged for z in r.zone_ids) == want
+    assert sorted((r.id, r.zone_id) for r in join_zones(pings, catalogue).collect()) == want

@@ -13,26 +13,28 @@ def zone_density(pairs: DataFrame, window_seconds: int = 300) -> DataFrame:
 
     ``pairs`` has zone_id, zone_name, vehicle_id, route_id, event_time. The window
     end is exclusive. ``vehicle_count`` counts distinct vehicle ids; ``route_ids``
-    lists distinct non-empty routes sorted by code point. Both sets are built with
-    map-side partial aggregation, so a busy zone is reduced before the shuffle.
+    lists distinct non-empty routes sorted by code point.
     """
     size = window_seconds * 1_000_000
     end_us = (F.floor(F.unix_micros("event_time") / F.lit(size)) + 1) * F.lit(size)
-    return (pairs.withColumn("window_end", F.timestamp_micros(end_us.cast("bigint")))
-            .groupBy("window_end", "zone_id")
-            .agg(F.first("zone_name").alias("zone_name"),
-                 F.size(F.collect_set("vehicle_id")).cast("bigint").alias("vehicle_count"),
+    return window_density(pairs.withColumn("window_end", F.timestamp_micros(end_us.cast("bigint"))))
+
+
+def window_density(pairs: DataFrame) -> DataFrame:
+    """Density of pairs that carry their ``window_end``.
+
+    Spark first reduces them to one row per zone, window and vehicle, so no task
+    holds all vehicles of a busy zone.
+    """
+    return (pairs.groupBy("window_end", "zone_id")
+            .agg(F.first("zone_name").alias("zone_name"), F.count_distinct("vehicle_id").alias("vehicle_count"),
                  F.sort_array(F.collect_set(F.nullif(F.col("route_id"), F.lit("")))).alias("route_ids"))
             .select(*DENSITY_COLUMNS))
 
 
-def windowed_zone_density(pairs: DataFrame, window_seconds: int = 300) -> DataFrame:
-    """The same aggregation with ``window()``, as a streaming query needs for
-    watermark-based emission and state eviction."""
-    w = F.window("event_time", f"{window_seconds} seconds")
-    return (pairs.groupBy(w.alias("w"), "zone_id")
-            .agg(F.first("zone_name").alias("zone_name"),
-                 F.size(F.collect_set("vehicle_id")).cast("bigint").alias("vehicle_count"),
-                 F.sort_array(F.collect_set(F.nullif(F.col("route_id"), F.lit("")))).alias("route_ids"))
-            .select(F.col("w.end").alias("window_end"), "zone_id", "zone_name", "vehicle_count",
-                    "route_ids"))
+def vehicles_in_windows(pairs: DataFrame, window_seconds: int = 300) -> DataFrame:
+    """Each vehicle and route once per zone and window, for streams: state holds one
+    small row for each, and a window's rows are emitted together when it closes."""
+    window = F.window("event_time", f"{window_seconds} seconds").alias("w")
+    return (pairs.groupBy(window, "zone_id", "zone_name", "vehicle_id", "route_id").count()
+            .select(F.col("w.end").alias("window_end"), "zone_id", "zone_name", "vehicle_id", "route_id"))

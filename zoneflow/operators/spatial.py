@@ -1,206 +1,128 @@
 """Matching pings to circular zones.
 
 A ping is inside a zone when its haversine distance to the centre is at most the
-radius. Zone catalogues are small dimension tables, so the usual plan embeds the
-catalogue into the projection as an array literal and tests every zone per ping:
-no join and no shuffle. The catalogue size is checked first; above
-``max_inline_zones`` the same results come from an equi-join on a latitude and
-longitude grid cell followed by the exact distance test.
+radius. The zone catalogue is turned into a table with one row per grid cell,
+holding the cell's candidate zones. Each ping joins its one cell and keeps the
+candidates that pass the exact distance test. Pings are never regrouped, the plan
+is the same for every catalogue size and for streams, and Spark broadcasts the
+cell table when it is small.
 """
 
 from __future__ import annotations
 
-import math
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from zoneflow.functions.geo import EARTH_RADIUS_M, haversine_m
 
-MAX_INLINE_ZONES = 256
-GRID_CELL_DEG = 0.01
+# Cells around the globe, finest first. The finest grid is used whose cells stay few.
+GRIDS = (36000, 18000, 7200, 3600, 1800, 720, 360, 90, 36, 12, 4)
+CELLS_PER_ZONE = 128
+# Widens a zone's box in degrees, so that rounding cannot lose a cell.
+MARGIN_DEG = 1e-6
+# Zones in one row of the blocks that pair every ping with every zone.
+BLOCK_ZONES = 256
 
+_ZONE = ("zone_id", "zone_name", "lat", "lon", "radius_m")
 
-class ZoneCatalogue:
-    """A zone table prepared for point tests.
 
-    ``inline`` is true when the catalogue holds at most ``max_inline_zones`` rows;
-    only then is it collected to the driver (with that proven bound) and embedded
-    in expressions.
-    """
+def _on_globe(lat: Column, lon: Column) -> tuple[Column, Column]:
+    """The same point with a latitude in -90..90; past a pole, the longitude turns by half."""
+    turned = F.pmod(lat + 90, F.lit(360.0))
+    beyond = turned > 180
+    return F.when(beyond, 270 - turned).otherwise(turned - 90), F.when(beyond, lon + 180).otherwise(lon)
+
+
+class ZoneCatalogue:
+    """A zone table prepared for point tests."""
+
+    def __init__(self, zones: DataFrame):
+        self.zones = zones.select(*_ZONE)
+
+    def _boxes(self) -> DataFrame:
+        """Zones with the centre and half-sizes in degrees of a box around each circle."""
+        lat, lon = _on_globe(F.col("lat"), F.col("lon"))
+        reach = F.col("radius_m") / EARTH_RADIUS_M
+        boxes = (self.zones.where("radius_m >= 0").withColumn("at_lat", lat).withColumn("at_lon", lon)
+                 .withColumn("high", F.least(F.degrees(reach), F.lit(180.0)) + MARGIN_DEG))
+        wide = F.degrees(F.asin(F.sin(reach) / F.cos(F.radians("at_lat")))) + MARGIN_DEG
+        return boxes.withColumn("wide", F.when(F.abs("at_lat") + F.col("high") >= 90, 180.0).otherwise(wide))
+
+    @cached_property
+    def grid(self) -> int:
+        """Cells around the globe: the finest grid with few cells for each zone on average."""
+        boxes = self._boxes()
+        sizes = boxes.agg(F.count(F.lit(1)), *[
+            F.sum((F.col("high") * (2 * n / 360) + 2) * (F.col("wide") * (2 * n / 360) + 2)) for n in GRIDS]).first()
+        fitting = [n for n, cells in zip(GRIDS, sizes[1:]) if (cells or 0) <= CELLS_PER_ZONE * sizes[0]]
+        return fitting[0] if fitting else GRIDS[-1]
+
+    def _cell(self, degrees: Column) -> Column:
+        return F.floor(degrees * (self.grid / 360))
 
-    def __init__(self, zones: DataFrame, max_inline_zones: int = MAX_INLINE_ZONES,
-                 cell_deg: float = GRID_CELL_DEG):
-        self.zones = zones.select("zone_id", "zone_name", "lat", "lon", "radius_m")
-        self.cell_deg = cell_deg
-        head = self.zones.limit(max_inline_zones + 1).collect() if max_inline_zones > 0 else [None]
-        self.inline = len(head) <= max_inline_zones
-        self.rows = sorted(head, key=lambda r: r.zone_id) if self.inline else None
-
-    # -- inline form ----------------------------------------------------------
-    def array(self) -> Column:
-        """The catalogue as an array of structs, sorted by zone id."""
-        items = [F.struct(F.lit(r.zone_id).alias("zone_id"), F.lit(r.zone_name).alias("zone_name"),
-                          F.lit(float(r.lat)).alias("lat"), F.lit(float(r.lon)).alias("lon"),
-                          F.lit(float(r.radius_m)).alias("radius_m")) for r in self.rows]
-        if not items:
-            return F.filter(F.array(F.struct(
-                F.lit("").alias("zone_id"), F.lit("").alias("zone_name"), F.lit(0.0).alias("lat"),
-                F.lit(0.0).alias("lon"), F.lit(0.0).alias("radius_m"))), lambda z: F.lit(False))
-        return F.array(*items)
-
-    def names(self) -> DataFrame:
-        """``zone_id, zone_name`` for lookups; broadcast only when inline-sized."""
-        names = self.zones.select("zone_id", "zone_name")
-        return F.broadcast(names) if self.inline else names
-
-    # -- grid form ------------------------------------------------------------
     def cells(self) -> DataFrame:
-        """One row per zone and grid cell its bounding box touches."""
-        c = self.cell_deg
-        dlat = F.degrees(F.col("radius_m") / F.lit(EARTH_RADIUS_M))
-        lat_max = F.least(F.abs(F.col("lat")) + dlat, F.lit(89.999))
-        cos_max = F.cos(F.radians(lat_max))
-        dlon = F.least(dlat / (cos_max * cos_max), F.lit(180.0))
-        return (self.zones
-                .withColumn("cell_lat", F.explode(F.sequence(
-                    F.floor((F.col("lat") - dlat) / c), F.floor((F.col("lat") + dlat) / c))))
-                .withColumn("cell_lon", F.explode(F.array_distinct(F.transform(F.sequence(
-                    F.floor((F.col("lon") - dlon) / c), F.floor((F.col("lon") + dlon) / c)), self._around)))))
-
-    def _around(self, cell_lon: Column) -> Column:
-        """Longitudes a full turn apart have the same cell."""
-        return F.pmod(cell_lon, F.lit(round(360 / self.cell_deg)))
-
-    def _grid_pairs(self, pings: DataFrame, how: str) -> DataFrame:
-        c = self.cell_deg
-        cells = self.cells().select(
-            "cell_lat", "cell_lon",
-            F.struct("zone_id", "zone_name", "lat", "lon", "radius_m").alias("_zone"))
-        left = (pings.withColumn("cell_lat", F.floor(F.col("latitude") / c))
-                .withColumn("cell_lon", self._around(F.floor(F.col("longitude") / c))))
-        inside = haversine_m(F.col("latitude"), F.col("longitude"),
-                             F.col("_zone.lat"), F.col("_zone.lon")) <= F.col("_zone.radius_m")
-        cond = ((left["cell_lat"] == cells["cell_lat"]) & (left["cell_lon"] == cells["cell_lon"])
-                & inside)
-        return left.join(cells, cond, how).drop(cells["cell_lat"], cells["cell_lon"]) \
-            .drop(left["cell_lat"], left["cell_lon"])
-
-
-def contains_point(lat: Column, lon: Column):
-    """A predicate on a zone struct: the point lies within the zone's radius."""
-    return lambda z: haversine_m(lat, lon, z["lat"], z["lon"]) <= z["radius_m"]
-
-
-def _box(z) -> tuple[float, float]:
-    """Half-sizes in degrees of a box that contains the zone's circle."""
-    dlat = math.degrees(z.radius_m / EARTH_RADIUS_M)
-    cos_max = math.cos(math.radians(min(abs(z.lat) + dlat, 89.999)))
-    return dlat * 1.000001, min(dlat / (cos_max * cos_max), 360.0) * 1.000001
-
-
-def zone_hits(catalogue: ZoneCatalogue, lat: Column, lon: Column, value=None) -> list[Column]:
-    """One column per inline zone, ordered by zone id: ``value(zone)`` (default: a
-    struct of id and name) when the zone contains the point, else null."""
-    out = []
-    for z in catalogue.rows:
-        dlat, dlon = _box(z)
-        near = ((F.abs(lat - F.lit(float(z.lat))) <= F.lit(dlat))
-                & (F.abs(F.pmod(lon - F.lit(float(z.lon) - 180.0), F.lit(360.0)) - 180.0) <= F.lit(dlon)))
-        inside = haversine_m(lat, lon, F.lit(float(z.lat)), F.lit(float(z.lon))) <= F.lit(float(z.radius_m))
-        hit = value(z) if value is not None else F.struct(
-            F.lit(z.zone_id).alias("zone_id"), F.lit(z.zone_name).alias("zone_name"))
-        out.append(F.when(near & inside, hit))
-    return out
-
-
-def zone_hit_array(catalogue: ZoneCatalogue, lat: Column, lon: Column, value=None) -> Column:
-    """The non-null ``zone_hits`` as an array (empty when the point is in no zone).
-
-    The per-zone tests are evaluated without code generation (a generated method
-    for a whole catalogue would exceed the JVM's method size); the bounding-box
-    guard short-circuits, so a far zone costs two comparisons.
-    """
-    kind = "struct<zone_id:string,zone_name:string>" if value is None else "string"
-    hits = zone_hits(catalogue, lat, lon, value)
-    if not hits:
-        return F.array().cast(f"array<{kind}>")
-    return F.array_compact(F.array(*hits))
+        """One row per grid cell that a zone touches, with its zones sorted by id."""
+        def span(at, half):
+            return F.sequence(self._cell(F.col(at) - F.col(half)), self._cell(F.col(at) + F.col(half)))
+
+        around = F.array_distinct(F.transform(span("at_lon", "wide"), lambda x: F.pmod(x, F.lit(self.grid))))
+        return (self._boxes().withColumn("cell_lat", F.explode(span("at_lat", "high")))
+                .withColumn("cell_lon", F.explode(around))
+                .groupBy("cell_lat", "cell_lon")
+                .agg(F.sort_array(F.collect_list(F.struct(*_ZONE))).alias("_near")))
+
+    def blocks(self) -> tuple[DataFrame, int]:
+        """All zones in numbered rows of about ``BLOCK_ZONES``, and how many numbers there are."""
+        count = -(-self.zones.count() // BLOCK_ZONES)
+        number = F.pmod(F.xxhash64("zone_id"), F.lit(max(count, 1))).cast("int")
+        return self.zones.groupBy(number.alias("_block")).agg(F.collect_list(F.struct(*_ZONE)).alias("_zones")), count
 
 
-def tag_zones(pings: DataFrame, catalogue: ZoneCatalogue, key_cols: list[str],
-              out: str = "zone_ids") -> DataFrame:
+def with_zones(pings: DataFrame, catalogue: ZoneCatalogue, out: str = "_zones") -> DataFrame:
+    """Add ``out``: the zones containing each ping as structs sorted by id ([] if none)."""
+    lat, lon = F.col("latitude"), F.col("longitude")
+    at_lat, at_lon = _on_globe(lat, lon)
+    inside = F.filter("_near", lambda z: haversine_m(lat, lon, z["lat"], z["lon"]) <= z["radius_m"])
+    found = (pings.withColumn("cell_lat", catalogue._cell(at_lat))
+             .withColumn("cell_lon", F.pmod(catalogue._cell(at_lon), F.lit(catalogue.grid)))
+             .join(catalogue.cells(), ["cell_lat", "cell_lon"], "left"))
+    return found.select(*pings.columns, F.coalesce(inside, F.array()).alias(out))
+
+
+def tag_zones(pings: DataFrame, catalogue: ZoneCatalogue, out: str = "zone_ids") -> DataFrame:
     """Add ``out``: the sorted ids of all zones containing each ping ([] if none).
 
-    No ping is dropped. ``key_cols`` identify a ping (used by the grid form only).
+    No ping is dropped.
     """
-    lat, lon = F.col("latitude"), F.col("longitude")
-    if catalogue.inline:
-        ids = zone_hit_array(catalogue, lat, lon, value=lambda z: F.lit(z.zone_id))
-        return pings.withColumn(out, ids)
-    pairs = catalogue._grid_pairs(pings, "left")
-    cols = [c for c in pings.columns]
-    others = [c for c in cols if c not in key_cols]
-    return (pairs.groupBy(*key_cols)
-            .agg(*[F.first(c).alias(c) for c in others],
-                 F.array_sort(F.collect_set("_zone.zone_id")).alias(out))
-            .select(*cols, out))
+    return with_zones(pings, catalogue).withColumn(out, F.col("_zones.zone_id")).drop("_zones")
 
 
 def join_zones(pings: DataFrame, catalogue: ZoneCatalogue) -> DataFrame:
     """One row per ping and containing zone, with ``zone_id`` and ``zone_name``.
 
-    Pings in no zone give no row.
+    Pings in no zone give no row. The outer form of explode keeps the filter on the
+    zone above the match, so that a stream's watermark still sees every ping.
     """
-    lat, lon = F.col("latitude"), F.col("longitude")
-    if catalogue.inline:
-        return (pings.withColumn("_zone", F.explode(zone_hit_array(catalogue, lat, lon)))
-                .withColumn("zone_id", F.col("_zone.zone_id"))
-                .withColumn("zone_name", F.col("_zone.zone_name")).drop("_zone"))
-    return (catalogue._grid_pairs(pings, "inner")
-            .withColumn("zone_id", F.col("_zone.zone_id"))
-            .withColumn("zone_name", F.col("_zone.zone_name")).drop("_zone"))
+    pairs = with_zones(pings, catalogue).withColumn("_zone", F.explode_outer("_zones")).where("_zone IS NOT NULL")
+    return pairs.select(*pings.columns, "_zone.zone_id", "_zone.zone_name")
 
 
 def zone_distances(pings: DataFrame, catalogue: ZoneCatalogue) -> DataFrame:
     """One row per ping and zone (every pair) with ``distance_m`` and ``inside``."""
-    lat, lon = F.col("latitude"), F.col("longitude")
-    if not catalogue.inline:
-        raise ValueError(
-            "every ping-zone pair is requested; this report needs a catalogue of at most "
-            "max_inline_zones zones")
-    pairs = F.array(*[F.struct(
-        F.lit(z.zone_id).alias("zone_id"),
-        haversine_m(lat, lon, F.lit(float(z.lat)), F.lit(float(z.lon))).alias("distance_m"),
-        F.lit(float(z.radius_m)).alias("radius_m")) for z in catalogue.rows])
-    out = pings.withColumn("_p", F.explode(pairs))
-    return (out.withColumn("zone_id", F.col("_p.zone_id"))
-            .withColumn("distance_m", F.col("_p.distance_m"))
-            .withColumn("inside", F.col("_p.distance_m") <= F.col("_p.radius_m"))
-            .drop("_p"))
-
-
-def with_zone_names(df: DataFrame, catalogue: ZoneCatalogue, id_col: str, name_col: str) -> DataFrame:
-    """Add ``name_col`` looked up from ``id_col``; unknown ids keep the id as name."""
-    names = catalogue.names().select(F.col("zone_id").alias("_zid"), F.col("zone_name").alias("_zname"))
-    return (df.join(names, df[id_col] == names["_zid"], "left")
-            .withColumn(name_col, F.coalesce(F.col("_zname"), F.col(id_col)))
-            .drop("_zid", "_zname"))
-
-
-def zone_name_expr(catalogue: ZoneCatalogue, id_col: Column) -> Column:
-    """Zone name of an id from the inline catalogue (id itself when unknown)."""
-    pairs = []
-    for r in catalogue.rows:
-        pairs += [F.lit(r.zone_id), F.lit(r.zone_name)]
-    if not pairs:
-        return id_col
-    return F.coalesce(F.try_element_at(F.create_map(*pairs), id_col), id_col)
+    blocks, count = catalogue.blocks()
+    numbers = F.array(*[F.lit(i) for i in range(count)]).cast("array<int>")
+    pairs = (pings.withColumn("_block", F.explode(numbers)).join(blocks, "_block")
+             .withColumn("_zone", F.explode("_zones")))
+    distance = haversine_m(F.col("latitude"), F.col("longitude"), F.col("_zone.lat"), F.col("_zone.lon"))
+    return (pairs.select(*pings.columns, F.col("_zone.zone_id"), F.col("_zone.radius_m").alias("_radius"),
+                         distance.alias("distance_m"))
+            .withColumn("inside", F.col("distance_m") <= F.col("_radius")).drop("_radius"))
 
 
 def name_zones(df: DataFrame, catalogue: ZoneCatalogue, id_col: str, name_col: str) -> DataFrame:
-    """Name lookup: inline map for small catalogues, else a (runtime-planned) join."""
-    if catalogue.inline:
-        return df.withColumn(name_col, zone_name_expr(catalogue, F.col(id_col)))
-    return with_zone_names(df, catalogue, id_col, name_col)
-
+    """Add ``name_col`` looked up from ``id_col``; unknown ids keep the id as name."""
+    names = catalogue.zones.select(F.col("zone_id").alias(id_col), F.col("zone_name").alias("_name"))
+    return (df.join(names, id_col, "left")
+            .select(*df.columns, F.coalesce("_name", id_col).alias(name_col)))

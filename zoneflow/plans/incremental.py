@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from zoneflow.operators.geofence import Geofence, GeofenceParams, GeofenceState
 from zoneflow.operators.spatial import ZoneCatalogue, tag_zones
-from zoneflow.plans.pipeline import MESSAGE_KEY, message_pings
+from zoneflow.plans.pipeline import message_pings
 from zoneflow.sinks.tables import ZONE_EVENTS, ZONE_TRANSITIONS, write_table
 from zoneflow.functions.times import day_key
 
@@ -56,7 +56,7 @@ def run_day(spark: SparkSession, staged: str, date: str, catalogue: ZoneCatalogu
     """One daily run: events and transitions of ``date`` appended under batch
     ``date``; returns the stored end state."""
     pings = spark.read.parquet(staged).where(F.col("date") == date).drop("date")
-    g = Geofence(tag_zones(pings, catalogue, MESSAGE_KEY), catalogue, params, state=state)
+    g = Geofence(tag_zones(pings, catalogue), catalogue, params, state=state)
     stamped = g.events().withColumn("processing_time", F.current_timestamp())
     write_table(stamped, f"{out_dir}/zone_events", ZONE_EVENTS, date)
     write_table(g.transitions(), f"{out_dir}/zone_transitions", ZONE_TRANSITIONS, date)

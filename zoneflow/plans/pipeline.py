@@ -9,8 +9,6 @@ from zoneflow.operators.geofence import Geofence, GeofenceParams, GeofenceState
 from zoneflow.operators.spatial import ZoneCatalogue, join_zones, tag_zones
 from zoneflow.sources.messages import normalize_positions, parse_messages
 
-MESSAGE_KEY = ["topic_partition", "record_offset"]
-
 
 def message_pings(messages: DataFrame, arrival: bool = False) -> DataFrame:
     """Usable pings of position messages, ready for the geofence.
@@ -29,7 +27,7 @@ def message_geofence(messages: DataFrame, catalogue: ZoneCatalogue,
                      params: GeofenceParams = GeofenceParams(), arrival: bool = False,
                      state: GeofenceState | None = None) -> Geofence:
     """The geofence over position messages."""
-    pings = tag_zones(message_pings(messages, arrival), catalogue, MESSAGE_KEY)
+    pings = tag_zones(message_pings(messages, arrival), catalogue)
     return Geofence(pings, catalogue, params, ordered=not arrival, state=state)
 
 

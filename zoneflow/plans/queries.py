@@ -20,7 +20,7 @@ from zoneflow.operators.geofence import (COMBINED_COLUMNS, EVENT_COLUMNS, Geofen
 from zoneflow.operators.spatial import ZoneCatalogue, join_zones, tag_zones
 from zoneflow.operators.spatial import zone_distances as distances_to_zones
 from zoneflow.plans import reports
-from zoneflow.plans.pipeline import MESSAGE_KEY, message_geofence, message_zone_pairs
+from zoneflow.plans.pipeline import message_geofence, message_zone_pairs
 from zoneflow.session import apply_defaults, new_work_dir
 from zoneflow.sinks.tables import (ZONE_DENSITY, ZONE_EVENTS, ZONE_TRANSITIONS, TableSpec,
                                    apply_retention, read_table, write_table)
@@ -74,7 +74,7 @@ def ping_zone_distances(spark: SparkSession, d: str) -> DataFrame:
 
 def ping_zone_tags(spark: SparkSession, d: str) -> DataFrame:
     pings = normalize_positions(parse_messages(_messages(spark, d)))
-    return tag_zones(pings, _catalogue(spark, d), MESSAGE_KEY).select(
+    return tag_zones(pings, _catalogue(spark, d)).select(
         "topic_partition", "record_offset", "vehicle_id", "route_id", "event_time", "zone_ids")
 
 
@@ -261,7 +261,7 @@ def _snapshot_geofence(spark: SparkSession, d: str):
 
     cat = _catalogue(spark, d)
     pings = feed.snapshot_pings(feed.flatten_vehicle_entities(_decoded(spark, d)))
-    pings = tag_zones(pings, cat, ["seq_a", "seq_b"])
+    pings = tag_zones(pings, cat)
     return Geofence(pings, cat, GeofenceParams())
 
 

@@ -2,47 +2,41 @@
 
 The watermark (greatest event time seen minus the out-of-order allowance) is set
 on the usable pings *before* they are matched to zones, so pings outside every
-zone still move it forward and close windows. The zone match uses
-``explode_outer`` followed by a filter on the matched zone: an inner explode
-would add an inferred filter that the optimizer may push below the watermark,
-hiding out-of-zone pings from it. Closed windows are appended once each; rows of
-already closed windows are dropped as late.
+zone still move it forward and close windows. A closed window's vehicles arrive in
+one micro-batch, which counts them; rows of already closed windows are dropped as
+late.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
-
-from zoneflow.operators.density import windowed_zone_density
-from zoneflow.operators.spatial import ZoneCatalogue, zone_hit_array
 
+from zoneflow.operators.density import vehicles_in_windows, window_density
+from zoneflow.operators.spatial import ZoneCatalogue, join_zones
 from zoneflow.sinks.tables import ZONE_DENSITY, write_table
 from zoneflow.sources.messages import normalize_positions, parse_messages
 
 
-def density_stream(messages: DataFrame, catalogue: ZoneCatalogue, window_seconds: int = 300,
+def closed_windows(messages: DataFrame, catalogue: ZoneCatalogue, window_seconds: int = 300,
                    allowance: str = "10 seconds") -> DataFrame:
-    """Streaming density rows from a message stream (append mode)."""
-    if not catalogue.inline:
-        raise ValueError("the streaming density job needs an inline-sized zone catalogue")
+    """The vehicles of every zone window, once it has closed (append mode)."""
     pings = normalize_positions(parse_messages(messages)).withWatermark("event_time", allowance)
-    hits = zone_hit_array(catalogue, F.col("latitude"), F.col("longitude"))
-    pairs = (pings.withColumn("_zone", F.explode_outer(hits))
-             .where(F.col("_zone").isNotNull())
-             .select("event_time", "vehicle_id", "route_id",
-                     F.col("_zone.zone_id").alias("zone_id"),
-                     F.col("_zone.zone_name").alias("zone_name")))
-    return windowed_zone_density(pairs, window_seconds)
+    return vehicles_in_windows(join_zones(pings, catalogue), window_seconds)
 
 
-def write_density_batch(table: str):
-    """A ``foreachBatch`` function appending closed windows to the density table."""
+def write_density_batch(table: str, console: bool = False):
+    """A ``foreachBatch`` function appending the density of closed windows to the
+    table, and printing it when ``console``."""
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.persist()  # the write reads it twice, and the stateful aggregation must run once
-        write_table(batch, table, ZONE_DENSITY, f"{batch_id:012d}")
-        batch.unpersist()
+        # The write reads it twice, and the stateful aggregation must run once.
+        density = window_density(batch).persist()
+        try:
+            write_table(density, table, ZONE_DENSITY, f"{batch_id:012d}")
+            if console:
+                density.show(truncate=False)
+        finally:
+            density.unpersist()
 
     return write
 
@@ -50,11 +44,7 @@ def write_density_batch(table: str):
 def start_density_stream(messages: DataFrame, catalogue: ZoneCatalogue, table: str,
                          checkpoint: str, trigger: dict | None = None, console: bool = False):
     """Start the streaming density job; every micro-batch is written."""
-    stream = density_stream(messages, catalogue)
-    query = (stream.writeStream.outputMode("append").foreachBatch(write_density_batch(table))
-             .option("checkpointLocation", checkpoint)
-             .trigger(**(trigger or {"processingTime": "5 seconds"})).start())
-    if console:
-        stream.writeStream.format("console").outputMode("append") \
-            .option("checkpointLocation", checkpoint + "_console").start()
-    return query
+    return (closed_windows(messages, catalogue).writeStream.outputMode("append")
+            .foreachBatch(write_density_batch(table, console))
+            .option("checkpointLocation", checkpoint)
+            .trigger(**(trigger or {"processingTime": "5 seconds"})).start())

@@ -20,8 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupStateTimeout
 
 from zoneflow.operators.geofence import COMBINED_COLUMNS, EVENT_COLUMNS, GeofenceParams
-from zoneflow.operators.spatial import ZoneCatalogue, tag_zones, zone_name_expr
-from zoneflow.plans.pipeline import MESSAGE_KEY
+from zoneflow.operators.spatial import ZoneCatalogue, name_zones, tag_zones
 from zoneflow.sinks.tables import ZONE_EVENTS, ZONE_TRANSITIONS, write_table
 from zoneflow.sources.messages import normalize_positions, parse_messages
 
@@ -107,7 +106,7 @@ def geofence_stream(messages: DataFrame, catalogue: ZoneCatalogue,
                     params: GeofenceParams = GeofenceParams()) -> DataFrame:
     """Streaming events and transitions (the combined layout) from a message stream."""
     pings = normalize_positions(parse_messages(messages), keep=["message_time"])
-    pings = tag_zones(pings, catalogue, MESSAGE_KEY).select(
+    pings = tag_zones(pings, catalogue).select(
         "vehicle_id", "route_id", "latitude", "longitude",
         F.unix_micros("event_time").alias("t_us"),
         F.unix_micros("message_time").alias("arrival_us"),
@@ -116,18 +115,16 @@ def geofence_stream(messages: DataFrame, catalogue: ZoneCatalogue,
     out = pings.groupBy("vehicle_id").applyInPandasWithState(
         _vehicle_step(params), OUTPUT_SCHEMA, STATE_SCHEMA, "append",
         GroupStateTimeout.NoTimeout)
-    return out.select(
-        "kind", F.timestamp_micros("t_us").alias("event_time"), "vehicle_id", "route_id",
-        "zone_id", zone_name_expr(catalogue, F.col("zone_id")).alias("zone_name"), "event_type",
-        "latitude", "longitude", "dwell_seconds", "from_zone_id",
-        zone_name_expr(catalogue, F.col("from_zone_id")).alias("from_zone_name"), "to_zone_id",
-        zone_name_expr(catalogue, F.col("to_zone_id")).alias("to_zone_name"),
-        "travel_time_seconds").select(*COMBINED_COLUMNS)
+    out = out.withColumn("event_time", F.timestamp_micros("t_us"))
+    for zone in ("zone", "from_zone", "to_zone"):
+        out = name_zones(out, catalogue, f"{zone}_id", f"{zone}_name")
+    return out.select(*COMBINED_COLUMNS)
 
 
-def write_geofence_batch(out_dir: str):
+def write_geofence_batch(out_dir: str, console: bool = False):
     """A ``foreachBatch`` function that splits a micro-batch by kind and appends
-    events (stamped with processing_time) and transitions to their tables."""
+    events (stamped with processing_time) and transitions to their tables, and prints
+    the micro-batch when ``console``."""
 
     def write(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
@@ -141,6 +138,8 @@ def write_geofence_batch(out_dir: str):
             write_table(events, f"{out_dir}/zone_events", ZONE_EVENTS, f"{batch_id:012d}")
             write_table(transitions, f"{out_dir}/zone_transitions", ZONE_TRANSITIONS,
                         f"{batch_id:012d}")
+            if console:
+                batch.show(truncate=False)
         finally:
             batch.unpersist()
 
@@ -150,14 +149,9 @@ def write_geofence_batch(out_dir: str):
 def start_geofence_stream(messages: DataFrame, catalogue: ZoneCatalogue, out_dir: str,
                           checkpoint: str, params: GeofenceParams = GeofenceParams(),
                           trigger: dict | None = None, console: bool = False):
-    """Start the streaming geofence job writing to ``out_dir``; returns the query
-    (and a console query for both result streams when ``console``)."""
+    """Start the streaming geofence job writing to ``out_dir``; returns the query."""
     stream = geofence_stream(messages, catalogue, params)
-    writer = (stream.writeStream.foreachBatch(write_geofence_batch(out_dir))
+    writer = (stream.writeStream.foreachBatch(write_geofence_batch(out_dir, console))
               .option("checkpointLocation", checkpoint).outputMode("append"))
     writer = writer.trigger(**(trigger or {"processingTime": "5 seconds"}))
-    query = writer.start()
-    if console:
-        stream.writeStream.format("console").option("truncate", "false") \
-            .option("checkpointLocation", checkpoint + "_console").start()
-    return query
+    return writer.start()
