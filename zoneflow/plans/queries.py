@@ -298,10 +298,9 @@ def store_zone_density(spark: SparkSession, d: str) -> DataFrame:
 
 
 def _expire(spark: SparkSession, d: str, log: str, spec: TableSpec) -> DataFrame:
-    work = new_work_dir(spark, "expire_" + spec.name)
-    path = f"{work}/{spec.name}"
+    path = f"{new_work_dir(spark, 'expire_' + spec.name)}/{spec.name}"
     write_table(_log(spark, d, log), path, spec, batch_id=log)
-    apply_retention(spark, path, spec, RETENTION_AS_OF, staging=f"{work}/staging")
+    apply_retention(spark, path, spec, RETENTION_AS_OF)
     return read_table(spark, path, spec).select(*spec.columns)
 
 

@@ -2,8 +2,8 @@
 
 Rows go to ``day=yyyyMMdd/batch=<id>/`` folders. A batch id names one logical
 write (a micro-batch, a daily run, a replayed file); writing the same batch again
-overwrites exactly its own partitions (dynamic partition overwrite), so reruns
-never duplicate rows. Within a day, rows are range-partitioned and sorted by the
+replaces exactly its own rows (dynamic partition overwrite), so reruns never
+duplicate rows. Within a day, rows are range-partitioned and sorted by the
 table's lookup keys, so a busy day is spread over many tasks and files while each
 file stays sorted for data skipping.
 """
@@ -13,6 +13,7 @@ from __future__ import annotations
 import datetime as dt
 from dataclasses import dataclass
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -48,6 +49,14 @@ DENSITY_SCHEMA = T.StructType([
     T.StructField("vehicle_count", T.LongType()),
     T.StructField("route_ids", T.ArrayType(T.StringType())),
 ])
+HISTORY_SCHEMA = (
+    T.StructType().add("topic_partition", "integer").add("record_offset", "long").add("message_time", "timestamp")
+    .add("event_time", "timestamp").add("entity_id", "string").add("trip_id", "string").add("route_id", "string")
+    .add("vehicle_id", "string").add("latitude", "double").add("longitude", "double").add("bearing", "double")
+    .add("current_status", "integer").add("stop_id", "string").add("messages", "long"))
+QUARANTINE_SCHEMA = (
+    T.StructType().add("topic_partition", "integer").add("record_offset", "long").add("message_time", "timestamp")
+    .add("key", "string").add("value", "string").add("reason", "string"))
 
 
 @dataclass(frozen=True)
@@ -68,72 +77,96 @@ ZONE_EVENTS = TableSpec("zone_events", EVENT_SCHEMA, "event_time",
 ZONE_TRANSITIONS = TableSpec("zone_transitions", TRANSITION_SCHEMA, "transition_time",
                              ("from_zone_id", "to_zone_id", "transition_time"))
 ZONE_DENSITY = TableSpec("zone_density", DENSITY_SCHEMA, "window_end", ("zone_id", "window_end"))
+QUARANTINE = TableSpec("quarantined_messages", QUARANTINE_SCHEMA, "message_time", ("topic_partition", "record_offset"))
+POSITION_HISTORY = TableSpec("position_history", HISTORY_SCHEMA, "event_time", ("vehicle_id", "event_time"))
 
 
-def write_table(df: DataFrame, path: str, spec: TableSpec, batch_id: str,
-                partitions: int | None = None) -> None:
-    """Write one batch of rows; rewriting the same ``batch_id`` replaces its rows."""
-    spark = df.sparkSession
-    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    out = (df.select(*spec.columns)
-           .withColumn("day", day_key(F.col(spec.time_col)))
-           .withColumn("batch", F.lit(str(batch_id)))
-           .repartitionByRange(n, "day", *spec.sort_keys)
-           .sortWithinPartitions("day", *spec.sort_keys))
-    (out.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+def _partitioned(spec: TableSpec) -> T.StructType:
+    return T.StructType(spec.schema.fields + [T.StructField("day", T.StringType()),
+                                              T.StructField("batch", T.StringType())])
+
+
+def _stored(spark: SparkSession, path: str, spec: TableSpec, folders: str = "") -> DataFrame:
+    """Stored rows with ``day`` and ``batch``, without the marks of emptied folders."""
+    rows = spark.read.schema(_partitioned(spec)).option("basePath", path).parquet(path + folders)
+    return rows.where(F.col(spec.time_col).isNotNull() | F.col("day").isNull())
+
+
+def _replace(rows: DataFrame, path: str, spec: TableSpec, old: DataFrame | None = None) -> None:
+    """Write ``rows`` (with day and batch) over their folders and over those that ``old`` names.
+
+    Spark replaces only folders that get rows, so each old folder also gets one row
+    without values, which readers skip. All folders change in one commit.
+    """
+    if old is not None:
+        marks = old.select("day", "batch").where("day IS NOT NULL").distinct()
+        rows = rows.unionByName(marks, allowMissingColumns=True)
+    n = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    (rows.repartitionByRange(n, "day", *spec.sort_keys).sortWithinPartitions("day", "batch", *spec.sort_keys)
+     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("day", "batch").parquet(path))
 
 
+def write_table(df: DataFrame, path: str, spec: TableSpec, batch_id: str) -> None:
+    """Write one batch of rows; rewriting the same ``batch_id`` replaces all its rows,
+    also those of days that the new rows lack."""
+    rows = (df.select(*spec.columns).withColumn("day", day_key(F.col(spec.time_col)))
+            .withColumn("batch", F.lit(str(batch_id))))
+    try:
+        old = _stored(df.sparkSession, path, spec, f"/day=*/batch={batch_id}")
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        old = None
+    _replace(rows, path, spec, old)
+
+
 def read_table(spark: SparkSession, path: str, spec: TableSpec) -> DataFrame:
     """A stored table with its columns and ``day``; the batch folder level is hidden."""
-    schema = T.StructType(spec.schema.fields + [T.StructField("day", T.StringType()),
-                                                T.StructField("batch", T.StringType())])
-    return spark.read.schema(schema).parquet(path).select(*spec.columns, "day")
+    return _stored(spark, path, spec).select(*spec.columns, "day")
 
 
 def stored_days(spark: SparkSession, path: str, spec: TableSpec) -> list[str]:
-    """Day partitions present in a table, from its file listing (no data scan)."""
-    files = read_table(spark, path, spec).inputFiles()
-    days = set()
-    for f in files:
-        for part in f.split("/"):
-            if part.startswith("day="):
-                days.add(part[4:])
-    return sorted(days)
-
-
-def retention_cutoff(as_of: dt.datetime, days: int = 7) -> dt.datetime:
-    """Rows whose time plus ``days`` is later than ``as_of`` are kept (naive = UTC)."""
-    if as_of.tzinfo is None:
-        as_of = as_of.replace(tzinfo=dt.timezone.utc)
-    return (as_of - dt.timedelta(days=days)).astimezone(dt.timezone.utc)
+    """Days that hold rows, in order."""
+    days = read_table(spark, path, spec).select("day").distinct().where("day IS NOT NULL")
+    return sorted(r.day for r in days.collect())
 
 
 def apply_retention(spark: SparkSession, path: str, spec: TableSpec, as_of: dt.datetime,
-                    staging: str, days: int = 7) -> dict[str, list[str]]:
-    """Expire rows whose time plus ``days`` is not later than ``as_of``.
+                    days: int = 7) -> list[str]:
+    """Expire rows whose time plus ``days`` is not later than ``as_of`` (naive = UTC).
 
-    Wholly expired days are dropped, the boundary day is rewritten with its kept
-    rows, and days with nothing expired are copied unchanged. Kept rows are staged
-    in ``staging`` (a new folder below the shared work folder) before the table is
-    overwritten, since a table cannot be rewritten from itself.
+    Expired days are emptied and the boundary day is rewritten with its kept rows;
+    files of later days stay as they are. Returns the days that changed.
     """
-    cutoff = retention_cutoff(as_of, days)
-    cut_day = cutoff.strftime("%Y%m%d")
-    present = stored_days(spark, path, spec)
-    expired = [d for d in present if d < cut_day]
-    boundary = [d for d in present if d == cut_day]
-    schema = T.StructType(spec.schema.fields + [T.StructField("day", T.StringType()),
-                                                T.StructField("batch", T.StringType())])
-    table = spark.read.schema(schema).parquet(path)
-    kept = table.where((F.col("day") >= F.lit(cut_day))
-                       & (F.col(spec.time_col) > F.timestamp_micros(F.lit(int(cutoff.timestamp()) * 1_000_000
-                                                                     + cutoff.microsecond))))
-    kept.write.mode("overwrite").partitionBy("day", "batch").parquet(staging)
-    staged = spark.read.schema(schema).parquet(staging)
-    (staged.repartitionByRange(int(spark.conf.get("spark.sql.shuffle.partitions")),
-                               "day", *spec.sort_keys)
-     .sortWithinPartitions("day", *spec.sort_keys)
-     .write.mode("overwrite").option("partitionOverwriteMode", "static")
-     .partitionBy("day", "batch").parquet(path))
-    return {"expired_days": expired, "boundary_days": boundary}
+    if as_of.tzinfo is None:
+        as_of = as_of.replace(tzinfo=dt.timezone.utc)
+    cutoff = (as_of - dt.timedelta(days=days)).astimezone(dt.timezone.utc)
+    due = _stored(spark, path, spec).where(F.col("day") <= cutoff.strftime("%Y%m%d"))
+    alive = F.col(spec.time_col) > F.lit(cutoff)
+    changed = sorted(r.day for r in due.where(~alive).select("day").distinct().collect())
+    if changed:
+        due = due.where(F.col("day").isin(changed))
+        _replace(due.where(alive), path, spec, due)
+    return changed
+
+
+def drop_repeats(spark: SparkSession, path: str, spec: TableSpec, inserted: str = "processing_time") -> list[str]:
+    """Store each row once where rows agree in all columns but ``inserted``; the one
+    inserted first stays. Only days with repeats are rewritten; returns them."""
+    same = [c for c in (*spec.columns, "day") if c != inserted]
+    stored = _stored(spark, path, spec)
+    repeated = stored.groupBy(*same).count().where("count > 1").select("day").distinct()
+    changed = sorted(r.day for r in repeated.where("day IS NOT NULL").collect())
+    if changed:
+        due = stored.where(F.col("day").isin(changed))
+        first = due.groupBy(*same).agg(F.min(F.struct(inserted, "batch")).alias("_first"))
+        _replace(first.select(*same, "_first.*"), path, spec, due)
+    return changed
+
+
+def compact(spark: SparkSession, path: str, spec: TableSpec, day: str, into: str = "compacted") -> None:
+    """Gather the batches of a finished day in one, so that many small writes leave few
+    files. Those batches must not be written again."""
+    due = _stored(spark, path, spec).where(F.col("day") == day)
+    _replace(due.withColumn("batch", F.lit(into)), path, spec, due)
