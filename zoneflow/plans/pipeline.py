@@ -25,9 +25,12 @@ def message_pings(messages: DataFrame, arrival: bool = False) -> DataFrame:
 
 def message_geofence(messages: DataFrame, catalogue: ZoneCatalogue,
                      params: GeofenceParams = GeofenceParams(), arrival: bool = False,
-                     state: GeofenceState | None = None) -> Geofence:
-    """The geofence over position messages."""
-    pings = tag_zones(message_pings(messages, arrival), catalogue)
+                     state: GeofenceState | None = None, vehicle: str | None = None) -> Geofence:
+    """The geofence over position messages, of one vehicle if named."""
+    pings = message_pings(messages, arrival)
+    if vehicle is not None:
+        pings = pings.where(F.col("vehicle_id") == vehicle)
+    pings = tag_zones(pings, catalogue)
     return Geofence(pings, catalogue, params, ordered=not arrival, state=state)
 
 

@@ -21,13 +21,14 @@ from zoneflow.operators.spatial import ZoneCatalogue, join_zones, tag_zones
 from zoneflow.operators.spatial import zone_distances as distances_to_zones
 from zoneflow.plans import reports
 from zoneflow.plans.pipeline import message_geofence, message_zone_pairs
-from zoneflow.session import apply_defaults, new_work_dir
-from zoneflow.sinks.tables import (ZONE_DENSITY, ZONE_EVENTS, ZONE_TRANSITIONS, TableSpec,
-                                   apply_retention, read_table, write_table)
+from zoneflow.session import apply_defaults, new_work_dir, shared_dir
+from zoneflow.sinks.tables import (POSITION_HISTORY, QUARANTINE, ZONE_DENSITY, ZONE_EVENTS, ZONE_TRANSITIONS,
+                                   TableSpec, apply_retention, drop_repeats, read_table, write_table)
 from zoneflow.sources import feed
-from zoneflow.sources.messages import (PARSED_COLUMNS, PING_COLUMNS, invalid_messages,
+from zoneflow.sources.messages import (PARSED_COLUMNS, PING_COLUMNS, distinct_readings, invalid_messages,
                                        normalize_positions, parse_messages, read_messages)
 from zoneflow.sources.zones import read_zones
+from zoneflow.streaming.ingest import publish_batch
 
 # The unknown-vehicle id that all id-less pings share.
 UNKNOWN_VEHICLE = "unknown"
@@ -60,7 +61,20 @@ def usable_pings(spark: SparkSession, d: str) -> DataFrame:
 
 
 def quarantined_messages(spark: SparkSession, d: str) -> DataFrame:
-    return invalid_messages(_messages(spark, d))
+    """Messages that the jobs cannot use, stored in a table of their own; returns its rows."""
+    return _stored_batch(spark, invalid_messages(_messages(spark, d)), QUARANTINE).drop("day")
+
+
+def position_history_job(spark: SparkSession, d: str) -> DataFrame:
+    """Every usable reading once, stored by day so that jobs can replay the topic after
+    its messages have expired; returns the stored rows."""
+    return _stored_batch(spark, distinct_readings(_messages(spark, d)), POSITION_HISTORY)
+
+
+def _stored_batch(spark: SparkSession, rows: DataFrame, spec: TableSpec) -> DataFrame:
+    path = f"{new_work_dir(spark, spec.name)}/{spec.name}"
+    write_table(rows, path, spec, "batch")
+    return read_table(spark, path, spec)
 
 
 # -- spatial ------------------------------------------------------------------
@@ -130,11 +144,11 @@ def arrival_order_geofence(spark: SparkSession, d: str) -> DataFrame:
     return _geofence(spark, d, arrival=True).combined()
 
 
-def geofence_job(spark: SparkSession, d: str) -> DataFrame:
+def geofence_job(spark: SparkSession, d: str, out_dir: str | None = None) -> DataFrame:
     """Geofence over the messages, stored as two day-partitioned tables; returns
-    the stored rows of both."""
+    the stored rows of both. A rerun into the same ``out_dir`` replaces its rows."""
     g = _geofence(spark, d)
-    work = new_work_dir(spark, "geofence_job")
+    work = out_dir or new_work_dir(spark, "geofence_job")
     run_geofence_tables(g.events(), g.transitions(), work, batch_id="batch")
     return stored_geofence(spark, work)
 
@@ -163,7 +177,8 @@ def daily_incremental_geofence(spark: SparkSession, d: str) -> DataFrame:
 
 
 def vehicle_history_from_messages(spark: SparkSession, d: str) -> DataFrame:
-    return reports.vehicle_history(_geofence(spark, d).events(), UNKNOWN_VEHICLE)
+    fence = message_geofence(_messages(spark, d), _catalogue(spark, d), vehicle=UNKNOWN_VEHICLE)
+    return reports.vehicle_history(fence.events(), UNKNOWN_VEHICLE)
 
 
 def latest_alerts_from_messages(spark: SparkSession, d: str) -> DataFrame:
@@ -174,6 +189,14 @@ def top_transitions_from_messages(spark: SparkSession, d: str) -> DataFrame:
     return reports.top_transitions(_geofence(spark, d).transitions())
 
 
+def fleet_status(spark: SparkSession, d: str) -> DataFrame:
+    return reports.fleet_status(_geofence(spark, d))
+
+
+def daily_zone_report(spark: SparkSession, d: str) -> DataFrame:
+    return reports.daily_zone_report(_geofence(spark, d))
+
+
 # -- density ------------------------------------------------------------------
 
 def density_job(spark: SparkSession, d: str) -> DataFrame:
@@ -240,6 +263,7 @@ def feed_ingest_stream_job(spark: SparkSession, d: str) -> DataFrame:
 
 def _decoded(spark: SparkSession, d: str) -> DataFrame:
     apply_defaults(spark)
+    shared_dir(spark)
     return feed.decode_snapshots(feed.read_snapshots(spark, f"{d}/feed_snapshots.parquet"))
 
 
@@ -251,9 +275,14 @@ def feed_snapshot_stats(spark: SparkSession, d: str) -> DataFrame:
     return feed.snapshot_stats(_decoded(spark, d))
 
 
-def feed_ingest(spark: SparkSession, d: str) -> DataFrame:
-    """Snapshots to keyed JSON position messages, as published."""
-    return feed.position_messages(feed.flatten_vehicle_entities(_decoded(spark, d)))
+def feed_ingest(spark: SparkSession, d: str, out_dir: str | None = None) -> DataFrame:
+    """Publish the snapshots' positions as keyed JSON messages below ``out_dir`` and store
+    each snapshot's statistics beside them, undecodable ones included; returns the messages."""
+    work = out_dir or new_work_dir(spark, "feed_ingest")
+    decoded = _decoded(spark, d).checkpoint()
+    feed.snapshot_stats(decoded).write.mode("overwrite").parquet(f"{work}/snapshot_stats")
+    publish_batch(f"{work}/messages")(feed.position_messages(feed.flatten_vehicle_entities(decoded)), 0)
+    return spark.read.parquet(f"{work}/messages").drop("batch")
 
 
 def _snapshot_geofence(spark: SparkSession, d: str):
@@ -297,6 +326,14 @@ def store_zone_density(spark: SparkSession, d: str) -> DataFrame:
     return _store(spark, d, "zone_density_log", ZONE_DENSITY)
 
 
+def deduplicate_zone_events(spark: SparkSession, d: str) -> DataFrame:
+    """Store the event log as a table and repair it, so that each event is stored once."""
+    path = f"{new_work_dir(spark, 'deduplicate')}/{ZONE_EVENTS.name}"
+    write_table(_log(spark, d, "zone_event_log"), path, ZONE_EVENTS, batch_id="log")
+    drop_repeats(spark, path, ZONE_EVENTS)
+    return read_table(spark, path, ZONE_EVENTS).drop("day")
+
+
 def _expire(spark: SparkSession, d: str, log: str, spec: TableSpec) -> DataFrame:
     path = f"{new_work_dir(spark, 'expire_' + spec.name)}/{spec.name}"
     write_table(_log(spark, d, log), path, spec, batch_id=log)
@@ -340,3 +377,15 @@ def latest_density_per_zone(spark: SparkSession, d: str) -> DataFrame:
 
 def top_transitions(spark: SparkSession, d: str) -> DataFrame:
     return reports.top_transitions(_log(spark, d, "zone_transition_log"))
+
+
+def dwells_per_day(spark: SparkSession, d: str) -> DataFrame:
+    return reports.dwells_per_day(_log(spark, d, "zone_event_log"))
+
+
+def dwell_statistics(spark: SparkSession, d: str) -> DataFrame:
+    return reports.dwell_statistics(_log(spark, d, "zone_event_log"))
+
+
+def route_headways(spark: SparkSession, d: str) -> DataFrame:
+    return reports.route_headways(_log(spark, d, "zone_event_log"))
