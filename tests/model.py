@@ -1,15 +1,11 @@
-"""A plain sequential model of the geofence and density rules, used as a test oracle.
-
-It walks each vehicle's pings one at a time and keeps the state in dictionaries,
-exactly as the rules are worded, so the DataFrame formulation can be checked
-against it on whole tables.
-"""
+"""A plain model of the geofence and density rules, against which whole tables are checked."""
 
 from __future__ import annotations
 
 import json
 import math
 from collections import defaultdict
+from itertools import groupby
 
 R = 6_371_000.0
 
@@ -68,62 +64,69 @@ def message_pings(messages):
     return out
 
 
+def series_of(pings, arrival=False, ignore_late=False):
+    """Each vehicle's pings in order; pings older than an earlier one are left out if asked."""
+    time = "arrival_us" if arrival else "t_us"
+    series = defaultdict(list)
+    for p in sorted(pings, key=lambda p: (p[time], p["a"], p["b"])):
+        own = series[p["vehicle_id"]]
+        if not (ignore_late and own and p["t_us"] < own[-1]["t_us"]):
+            own.append(p)
+    return series
+
+
+def visits_of(inside):
+    """Visits as (zone, index of the first ping inside, index of the first ping after or None),
+    from the zone set of every ping."""
+    for zone in sorted(set().union(*inside)):
+        for held, run in groupby(range(len(inside)), key=lambda i: zone in inside[i]):
+            if held:
+                run = list(run)
+                yield zone, run[0], run[-1] + 1 if run[-1] + 1 < len(inside) else None
+
+
+def reports_of(ages, dwell, repeat):
+    """Positions of the dwell reports among the ages in microseconds of a visit's later pings."""
+    due = dwell * 1_000_000
+    for i, age in enumerate(ages):
+        if age >= due:
+            yield i
+            due = age + repeat * 1_000_000
+            # With times that go back, a later ping must still have reached the dwell threshold.
+            due = max(due, dwell * 1_000_000)
+
+
 def run_geofence(pings, zones, dwell=120, repeat=60, alert=180, arrival=False,
                  ignore_late=False):
     """Events as (t_us, vehicle, route, zone, type, lat, lon, dwell) and transitions
-    as (t_us, vehicle, route, from, to, travel) tuples."""
-    key = (lambda p: (p["arrival_us"], p["a"], p["b"])) if arrival else \
-        (lambda p: (p["t_us"], p["a"], p["b"]))
-    by_vehicle = defaultdict(list)
-    for p in pings:
-        by_vehicle[p["vehicle_id"]].append(p)
-    events, transitions = [], []
+    as (t_us, vehicle, route, from, to, travel) tuples.
 
-    def secs(later, earlier):
-        return (later - earlier) // 1_000_000
-
-    for vehicle, ps in by_vehicle.items():
-        ps.sort(key=key)
-        entry, last_dwell, alerted = {}, {}, set()
-        pending = None
-        last_t = None
-        for p in ps:
-            t = p["t_us"]
-            if ignore_late and last_t is not None and t < last_t:
-                continue
-            last_t = t if last_t is None else max(last_t, t)
-            now = set(zones_of(p["latitude"], p["longitude"], zones))
-            before = set(entry)
-            row = (vehicle, p["route_id"])
-            pos = (p["latitude"], p["longitude"])
-            entered = sorted(now - before)
-            for i, z in enumerate(entered):
-                events.append((t, *row, z, "ENTER", *pos, None))
-                entry[z] = t
-                if i == 0 and pending is not None:
-                    if pending[0] != z:
-                        transitions.append((t, *row, pending[0], z, secs(t, pending[1])))
-                    pending = None
-            for z in sorted(before - now):
-                d = secs(t, entry[z])
-                events.append((t, *row, z, "EXIT", *pos, d))
-                if d >= alert and z not in alerted:
-                    events.append((t, *row, z, "ALERT", *pos, d))
-                entry.pop(z)
-                last_dwell.pop(z, None)
-                alerted.discard(z)
-                pending = (z, t)
-            for z in sorted(now & before):
-                d = secs(t, entry[z])
-                if d >= alert and z not in alerted:
-                    events.append((t, *row, z, "ALERT", *pos, d))
-                    alerted.add(z)
-                if d < dwell:
-                    continue
-                if z in last_dwell and secs(t, last_dwell[z]) < repeat:
-                    continue
-                events.append((t, *row, z, "DWELL", *pos, d))
-                last_dwell[z] = t
+    Visits are found first, each from the whole series of its vehicle; every event is
+    then read off its visit, and transitions off the visits' ends.
+    """
+    events, transitions = [], []
+    for vehicle, series in series_of(pings, arrival, ignore_late).items():
+        visits = list(visits_of([set(zones_of(p["latitude"], p["longitude"], zones)) for p in series]))
+        for zone, first, after in visits:
+            later = series[first + 1:after]
+            ages = [p["t_us"] - series[first]["t_us"] for p in series[first + 1:None if after is None else after + 1]]
+            found = [("ENTER", first, None)]
+            found += [("DWELL", first + 1 + i, ages[i]) for i in reports_of(ages[:len(later)], dwell, repeat)]
+            found += [("ALERT", first + 1 + i, age) for i, age in enumerate(ages) if age >= alert * 1_000_000][:1]
+            found += [("EXIT", after, ages[-1])] if after is not None else []
+            for kind, i, age in found:
+                p = series[i]
+                events.append((p["t_us"], vehicle, p["route_id"], zone, kind, p["latitude"], p["longitude"],
+                               None if age is None else age // 1_000_000))
+        # A ping's smallest entered zone follows the greatest zone of the last exit, unless an entry came between.
+        entered = {i: min(z for z, first, _ in visits if first == i) for i in {first for _, first, _ in visits}}
+        left = {i: max(z for z, _, after in visits if after == i) for i in {v[2] for v in visits if v[2] is not None}}
+        for previous, i in zip([0, *sorted(entered)], sorted(entered)):
+            exits = [j for j in left if previous <= j < i]
+            if exits and left[max(exits)] != entered[i]:
+                p, j = series[i], max(exits)
+                transitions.append((p["t_us"], vehicle, p["route_id"], left[j], entered[i],
+                                    (p["t_us"] - series[j]["t_us"]) // 1_000_000))
     return events, transitions
 
 
