@@ -93,13 +93,13 @@ def _json_objects(value: str = "value"):
 def _with_parsed(messages: DataFrame) -> DataFrame:
     """Add the parsed value as ``_j``, evaluated once per message; null unless it is one object.
 
-    The parse sits in a one-element generator: filters on parsed fields cannot be
-    pushed below it, so the optimizer does not copy the (uncompiled) JSON parse
-    into every predicate that reads a field.
+    The parse and the check of its end sit in one-element generators: filters on parsed
+    fields cannot be pushed below them, so the optimizer does not copy this work on the
+    whole value into every expression that reads a field.
     """
     parsed = messages.withColumn("_all", F.explode(F.array(_json_objects())))
-    whole = (F.size("_all") == 1) & F.rtrim(F.translate("value", "\t\r\n", "   ")).endswith("}")
-    return parsed.withColumn("_j", F.when(whole, F.get("_all", F.lit(0)))).drop("_all")
+    whole = (F.size("_all") == 1) & F.rtrim("value", F.lit(" \t\r\n")).endswith("}")
+    return parsed.withColumn("_j", F.explode(F.array(F.when(whole, F.get("_all", F.lit(0)))))).drop("_all")
 
 
 def _valid_json():
