@@ -10,9 +10,10 @@ import zlib
 from fractions import Fraction
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
-from zoneflow.llm import exact_dedup, mixing, near_dedup, near_vectors, packing, passages, sharding, token_files, tokens, tool_chats, toxicity
+from zoneflow.llm import exact_dedup, mixing, near_dedup, near_vectors, packing, passages, sharding, token_files, tokens, tool_chats, toxicity, words
 from zoneflow.llm.tables import WorkFolder
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long, size long, digest string"
@@ -91,6 +92,25 @@ def test_repeated_passages(docs, texts):
         assert row.kept_text.encode() == b" ".join(w for p, w in enumerate(own) if p not in gone)
 
 
+def test_word_hashes_do_not_depend_on_slices(texts, monkeypatch):
+    rows = pa.array([*texts.values(), "unbroken" * 9, "unbroken" * 9 + " unbroken", "é" * 20])
+    whole = words.word_hashes(rows)
+    for size in (1, 7, 8, 64):
+        monkeypatch.setattr(words, "SLICE_BYTES", size)
+        assert all((a == b).all() for a, b in zip(whole, words.word_hashes(rows), strict=True))
+
+
+def test_words_longer_than_a_slice(spark, work):
+    long = "unbroken" * (words.SLICE_BYTES // 8 + 1000)
+    passage = f"{'some words '* 6}{long}"
+    rows = [(1, f"first {passage}"), (2, f"{passage} last"), (3, f"{passage}x"), (4, long), (5, long.upper())]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    found = {r.doc_id: (r.n_words, r.n_removed) for r in passages.drop_repeated_passages(docs).collect()}
+    assert found == {1: (14, 0), 2: (14, 13), 3: (13, 0), 4: (1, 0), 5: (1, 0)}
+    near = {r.doc_id: r.component_id for r in near_dedup.near_duplicates(docs, work).collect()}
+    assert near[5] == near[4] == 4 and near[3] != near[4]
+
+
 @pytest.mark.parametrize(("n", "threshold"), [(3, Fraction(9, 10)), (5, Fraction(4, 5)), (1, Fraction(4, 5))])
 def test_near_duplicates(docs, texts, work, monkeypatch, n, threshold):
     monkeypatch.setattr(near_dedup, "TILE_DOCUMENTS", 3)

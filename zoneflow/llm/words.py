@@ -74,6 +74,19 @@ def _slice_words(data: np.ndarray, first: np.ndarray, letters: np.ndarray) -> tu
     return mix(np.add.reduceat(value, at) * _table("inverse")[at]), at
 
 
+def _long_word(data: np.ndarray, begin: int, stop: int, letters: np.ndarray) -> tuple[np.ndarray, int]:
+    """Hash of the word at begin, added up slice by slice, and where it ends; stop: where its text ends."""
+    total, end, spaces = 0, begin, []
+    while end < stop and not len(spaces):
+        value = letters[data[end : min(stop, end + SLICE_BYTES)]]
+        spaces = np.flatnonzero(value == 0)[:1]
+        value = value[: spaces[0]] if len(spaces) else value
+        part = (value * _table("powers")[: len(value)]).sum(dtype=np.uint64)
+        total += int(part) * pow(_BASE, end - begin, 2**64)
+        end += len(value)
+    return mix(np.array([total % 2**64], np.uint64)), end
+
+
 def word_hashes(texts: pa.Array, lower: bool = False) -> tuple[np.ndarray, np.ndarray]:
     """Hashes of all words of all texts in order, and where each text's words start (one more entry than texts).
 
@@ -91,8 +104,12 @@ def word_hashes(texts: pa.Array, lower: bool = False) -> tuple[np.ndarray, np.nd
             spaces = np.flatnonzero(letters[data[begin:end]] == 0)
             starts = edges[np.searchsorted(edges, begin, "right") : np.searchsorted(edges, end, "right")]
             cut = max([begin, *(starts[-1:]), *(spaces[-1:] + begin + 1)])
-            if cut == begin:
-                raise ValueError(f"a word is longer than {SLICE_BYTES} bytes")
+            if cut == begin:  # one word fills the slice
+                found, end = _long_word(data, begin, int(edges[np.searchsorted(edges, begin, "right")]), letters)
+                hashes.append(found)
+                places.append(np.array([begin]))
+                begin = end
+                continue
             end = int(cut)
         low, high = np.searchsorted(edges, [begin, end])
         found, at = _slice_words(data[begin:end], edges[low:high] - begin, letters)
