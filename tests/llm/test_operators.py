@@ -80,6 +80,13 @@ def test_exact_duplicates(docs, texts, work):
     assert left.columns == docs.columns and sorted(r.doc_id for r in left.select("doc_id").collect()) == sorted(map(max, same.values()))
 
 
+def test_one_row_of_each_text_without_distinct_ids(spark, work):
+    rows = [(None, "a"), (None, "b"), (None, "b"), (None, "c"), (1, "a"), (2, "d"), (2, "e"), (3, "d"), (4, None), (4, "")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(3)
+    left = exact_dedup.drop_exact_duplicates(docs, work).collect()
+    assert sorted((r.text or "", r.doc_id or 0) for r in left) == [("", 4), ("a", 1), ("b", 0), ("c", 0), ("d", 3), ("e", 2)]
+
+
 def test_repeated_passages(docs, texts):
     words, first = {i: (t or "").encode().split() for i, t in texts.items()}, {}
     for i, own in words.items():
@@ -149,6 +156,13 @@ def test_mix_reaches_targets(docs, texts, work):
     assert abs(sum(target for _, target in taken.index) - 1.5 * rows["size"].sum()) < 1e-3
 
 
+def test_mixed_documents_without_distinct_ids(spark, work):
+    rows = [(i, f"{t} b c d", "s") for i, t in zip([None, None, None, 1, 1, 2], "uvwxyz", strict=True)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string").repartition(3)
+    read = mixing.mixed_documents(docs, work, share=2.0).collect()
+    assert sorted((r.text, r.doc_id or 0) for r in read) == sorted((t, i or 0) for i, t, _ in rows * 2)
+
+
 @pytest.mark.parametrize(("name", "spaced"), [("word_bpe_49k.json", False), ("byte_bpe_50k.json", True)])
 def test_encoder_equals_the_library(name, spaced):
     from tokenizers import Tokenizer

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from zoneflow.llm.tables import WorkFolder, with_groups
@@ -28,6 +28,22 @@ def merge_runs(runs: DataFrame, n_runs: int, keep_largest: bool = True) -> DataF
     return merged.drop("run")
 
 
+def _digest(text: Column) -> tuple[Column, Column]:
+    """What stands for a text: its SHA-256 and its length in bytes; a null text counts as empty."""
+    text = F.coalesce(text, F.lit(""))
+    return F.unhex(F.sha2(text, 256)), F.octet_length(text)
+
+
+def _marked(docs: DataFrame, work: WorkFolder, keep_largest: bool) -> DataFrame:
+    """For each document: doc_id, digest, length, keep_id and group_size."""
+    digest, length = _digest(F.col("text"))
+    digests = docs.select("doc_id", digest.alias("digest"), length.alias("length"), F.spark_partition_id().alias("run"))
+    runs = work.keep(digests.sortWithinPartitions("digest"))
+    seen = runs.agg(F.max("run"), F.count("*")).first()
+    groups = work.keep(merge_runs(runs, (seen[0] or 0) + 1, keep_largest))
+    return with_groups(runs.drop("run"), groups, ["digest", "length"], seen[1])
+
+
 def exact_duplicates(docs: DataFrame, work: WorkFolder, keep_largest: bool = True) -> DataFrame:
     """For each document: doc_id, keep_id, group_size, kept and text_sha256.
 
@@ -37,17 +53,7 @@ def exact_duplicates(docs: DataFrame, work: WorkFolder, keep_largest: bool = Tru
     same text are marked alike; ``drop_exact_duplicates`` leaves one of them. An empty
     table gives an empty result.
     """
-    text = F.coalesce("text", F.lit(""))
-    digests = docs.select(
-        "doc_id",
-        F.unhex(F.sha2(text, 256)).alias("digest"),
-        F.octet_length(text).alias("length"),
-        F.spark_partition_id().alias("run"),
-    )
-    runs = work.keep(digests.sortWithinPartitions("digest"))
-    seen = runs.agg(F.max("run"), F.count("*")).first()
-    groups = work.keep(merge_runs(runs, (seen[0] or 0) + 1, keep_largest))
-    return with_groups(runs.drop("run"), groups, ["digest", "length"], seen[1]).select(
+    return _marked(docs, work, keep_largest).select(
         "doc_id",
         "keep_id",
         "group_size",
@@ -58,9 +64,15 @@ def exact_duplicates(docs: DataFrame, work: WorkFolder, keep_largest: bool = Tru
 
 def drop_exact_duplicates(docs: DataFrame, work: WorkFolder, keep_largest: bool = True) -> DataFrame:
     """The documents with one row for each distinct text, all columns unchanged."""
-    found = work.keep(exact_duplicates(docs, work, keep_largest))
-    # A hash join builds on the identifiers alone, so that texts are moved once and never sorted.
-    losers = found.where(~F.col("kept")).select(F.col("doc_id").alias("_loser")).distinct().hint("shuffle_hash")
-    left = docs.join(losers, docs["doc_id"].eqNullSafe(losers["_loser"]), "left_anti")
-    repeated = found.where("kept").groupBy("doc_id").count().where("count > 1")
-    return left if repeated.isEmpty() else left.dropDuplicates(["doc_id", "text"])
+    stays = F.col("doc_id").eqNullSafe(F.col("keep_id"))
+    found = work.keep(_marked(docs, work, keep_largest).select("doc_id", "digest", "length", stays.alias("kept")))
+    # A doc_id may be missing or repeat with other texts, so a row is known by its text as well.
+    # A hash join builds on these keys alone, so that texts are moved once and never sorted.
+    losers = found.where(~F.col("kept")).select(F.col("doc_id").alias("_loser"), F.col("digest").alias("_lost"), F.col("length").alias("_size"))
+    losers = losers.distinct().hint("shuffle_hash")
+    digest, length = _digest(F.col("text"))
+    known = docs.withColumns({"_digest": digest, "_length": length})
+    same = known["doc_id"].eqNullSafe(losers["_loser"]) & (known["_digest"] == losers["_lost"]) & (known["_length"] == losers["_size"])
+    left = known.join(losers, same, "left_anti")
+    repeated = found.where("kept").groupBy("digest", "length").count().where("count > 1")
+    return (left if repeated.isEmpty() else left.dropDuplicates(["_digest", "_length"])).drop("_digest", "_length")

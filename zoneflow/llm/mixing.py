@@ -51,9 +51,10 @@ def _time_of(demand: Column, place: Column) -> Column:
 
 
 def mix_sources(
-    docs: DataFrame, work: WorkFolder, weights: Sequence[float] = (5, 2, 1), share: float = 1.5, max_repeats: float = 2.0, seed: int = 17
+    docs: DataFrame, work: WorkFolder, weights: Sequence[float] = (5, 2, 1), share: float = 1.5, max_repeats: float = 2.0, seed: int = 17,
+    carried: Sequence[str] = (),
 ) -> DataFrame:
-    """For each document: doc_id, size, source_size, target, taken and passes.
+    """For each document: doc_id, the carried columns, size, source_size, target, taken and passes.
 
     Size is the number of words. A source's documents stand in a random but repeatable
     order; the mix reads them from the start, again and again, until the source's target
@@ -63,7 +64,7 @@ def mix_sources(
     that are null or blank have size 0 and no passes. An empty table gives an empty result.
     """
     place = F.xxhash64("doc_id", F.lit(seed))
-    sizes = docs.select("doc_id", "source", F.coalesce(F.regexp_count("text", F.lit(WORDS)), F.lit(0)).cast("long").alias("size"))
+    sizes = docs.select("doc_id", *carried, "source", F.coalesce(F.regexp_count("text", F.lit(WORDS)), F.lit(0)).cast("long").alias("size"))
     ordered = work.keep(
         running_totals(work, sizes, [F.col("source").isNull(), F.col("source"), place, F.col("doc_id")], ["size"])
     )
@@ -80,7 +81,7 @@ def mix_sources(
     )
     passes = F.filter(laps, lambda x: x["words"] > 0)
     return joined.select(
-        "doc_id", "size", "source_size", "target",
+        "doc_id", *carried, "size", "source_size", "target",
         F.aggregate(passes, F.lit(0).cast("long"), lambda s, x: s + x["words"]).alias("taken"),
         passes.alias("passes"),
     )
@@ -94,7 +95,9 @@ def training_order(mixed: DataFrame) -> DataFrame:
 
 def mixed_documents(docs: DataFrame, work: WorkFolder, **options) -> DataFrame:
     """The documents in training order, once for each pass that takes at least half of their words."""
-    mixed = mix_sources(docs, work, **options).select(F.col("doc_id").alias("_id"), F.explode("passes").alias("_pass"), "size")
-    taken = mixed.where(F.col("_pass.words") * 2 >= F.col("size")).select("_id", F.col("_pass.position").alias("_position")).hint("shuffle_hash")
-    rows = docs.join(taken, docs["doc_id"].eqNullSafe(taken["_id"])).drop("_id")
-    return rows.repartitionByRange("_position", "doc_id").sortWithinPartitions("_position", "doc_id").drop("_position")
+    # A doc_id may be missing or repeat, so rows are numbered; they are stored because numbers change when rows are computed again.
+    rows = work.keep(docs.withColumn("_row", F.monotonically_increasing_id()))
+    mixed = mix_sources(rows, work, **options, carried=["_row"]).select("_row", F.explode("passes").alias("_pass"), "size")
+    taken = mixed.where(F.col("_pass.words") * 2 >= F.col("size")).select("_row", F.col("_pass.position").alias("_position")).hint("shuffle_hash")
+    read = rows.join(taken, "_row").drop("_row")
+    return read.repartitionByRange("_position", "doc_id").sortWithinPartitions("_position", "doc_id").drop("_position")
