@@ -99,6 +99,15 @@ def test_repeated_passages(docs, texts):
         assert row.kept_text.encode() == b" ".join(w for p, w in enumerate(own) if p not in gone)
 
 
+@pytest.mark.parametrize("batch_bytes", [100, 1 << 20])
+def test_passage_stays_where_doc_id_is_missing(spark, monkeypatch, batch_bytes):
+    monkeypatch.setattr(passages, "BATCH_BYTES", batch_bytes)
+    passage = " ".join(f"w{i}" for i in range(13))
+    docs = spark.createDataFrame([(5, f"five {passage}"), (None, f"none {passage}"), (9, "nine"), (-3, passage)], "doc_id long, text string")
+    found = {r.doc_id: r.n_removed for r in passages.drop_repeated_passages(docs).collect()}
+    assert found == {None: 0, -3: 13, 5: 13, 9: 0}
+
+
 def test_word_hashes_do_not_depend_on_slices(texts, monkeypatch):
     rows = pa.array([*texts.values(), "unbroken" * 9, "unbroken" * 9 + " unbroken", "é" * 20])
     whole = words.word_hashes(rows)

@@ -14,6 +14,7 @@ from itertools import compress
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -25,6 +26,11 @@ BATCH_BYTES, GROUP_BYTES = 16 << 20, 24 << 20
 HEAD_SHARE = 1.0
 
 
+def _ascending(docs: pa.Table) -> pa.Table:
+    """Documents by doc_id, those without one first."""
+    return docs.take(pc.sort_indices(docs["doc_id"].fill_null(np.iinfo(np.int64).min)))
+
+
 class _Heads:
     """The suffix heads of a batch of documents, which are in ascending doc_id order."""
 
@@ -119,7 +125,7 @@ def drop_repeated_passages(docs: DataFrame, length: int = 13) -> DataFrame:
     bits = max(0, int(total * HEAD_SHARE / GROUP_BYTES)).bit_length()
 
     def send(batch: pa.Table) -> pa.Table:
-        found = _Heads(batch.sort_by("doc_id"), length)
+        found = _Heads(_ascending(batch), length)
         cuts = found.cuts(bits)
         full = [g for g in range(1 << bits) if cuts[g] < cuts[g + 1]]
         return pa.table({
@@ -129,7 +135,7 @@ def drop_repeated_passages(docs: DataFrame, length: int = 13) -> DataFrame:
         })
 
     def clean(batch: pa.Table, answers: pa.Table) -> pa.Table:
-        batch = batch.sort_by("doc_id")
+        batch = _ascending(batch)
         found = _Heads(batch, length)
         cuts, again = found.cuts(bits), np.zeros(len(found.distinct), bool)
         for group, own in zip(answers["group"].to_pylist(), answers["again"].to_pylist(), strict=True):
