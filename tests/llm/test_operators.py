@@ -242,6 +242,18 @@ def test_tool_calls(spark, work):
     assert rows[4].message == json.dumps(json.loads(rows[4].message), sort_keys=True, separators=(",", ":"))
 
 
+def test_tool_arguments_of_every_type(spark, work):
+    # Made-up calls of a made-up tool.
+    given = {"good": '{"l": [1, "a"], "o": {"k": 1}}', "bad": '{"l": {"k": 1}, "o": [1]}', "odd": '{"l": [], "o": {}, "d": "2024-01-01"}'}
+    calls = spark.createDataFrame([(1, 1, i, None, "put", a) for i, a in given.items()], "conv_id long, turn long, call_id string, after string, name string, arguments string")
+    messages = spark.createDataFrame([], "conv_id long, turn long, role string, text string")
+    results = spark.createDataFrame([(i, "done") for i in given], "call_id string, content string")
+    schema = "name string, parameters array<struct<name:string,type:string,required:boolean>>"
+    tools = spark.createDataFrame([("put", [("l", "array", True), ("o", "object", True), ("d", "date", False)])], schema)
+    rows = tool_chats.link_tool_calls(messages, calls, results, tools, work).where("role = 'assistant'").collect()
+    assert {r.call_id: r.errors for r in rows} == {"good": [], "bad": ["wrong type of l", "wrong type of o"], "odd": ["unknown type of d"]}
+
+
 def test_empty_tables(spark, docs, work):
     none = docs.where("false")
     for result in (

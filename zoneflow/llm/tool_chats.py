@@ -8,7 +8,10 @@ from pyspark.sql import functions as F
 from zoneflow.llm.tables import WorkFolder, running_totals, with_groups
 
 #: JSON types that a parameter may ask for, and the types that values turn out to have.
-TYPES = {"string": ["STRING"], "integer": ["BIGINT"], "number": ["BIGINT", "DOUBLE", "DECIMAL"], "boolean": ["BOOLEAN"]}
+TYPES = {
+    "string": ["STRING"], "integer": ["BIGINT"], "number": ["BIGINT", "DOUBLE", "DECIMAL"], "boolean": ["BOOLEAN"],
+    "array": ["ARRAY"], "object": ["OBJECT"],
+}
 
 
 def call_levels(calls: DataFrame, work: WorkFolder) -> DataFrame:
@@ -46,10 +49,12 @@ def _argument_errors() -> Column:
     def error(parameter: Column) -> Column:
         value = F.try_element_at("given", parameter["name"])
         accepted = F.create_map(*[F.lit(x) for name, kinds in TYPES.items() for x in (name, "|".join(kinds))])
+        kinds = F.try_element_at(accepted, parameter["type"])
         kind = F.regexp_extract(F.schema_of_variant(value), "^[A-Z]+", 0)
         return (
             F.when(value.isNull() & parameter["required"], F.concat(F.lit("missing "), parameter["name"]))
-            .when(value.isNotNull() & ~F.contains(F.try_element_at(accepted, parameter["type"]), kind), F.concat(F.lit("wrong type of "), parameter["name"]))
+            .when(value.isNotNull() & kinds.isNull(), F.concat(F.lit("unknown type of "), parameter["name"]))
+            .when(value.isNotNull() & ~F.contains(kinds, kind), F.concat(F.lit("wrong type of "), parameter["name"]))
         )
 
     names = F.transform("parameters", lambda p: p["name"])
@@ -75,8 +80,8 @@ def link_tool_calls(messages: DataFrame, calls: DataFrame, results: DataFrame, t
     turn the message comes first, then calls after the calls that they need, each followed
     by its results. position counts from 0 in each conversation, and message is canonical JSON.
 
-    errors lists missing, unknown and wrongly typed arguments, a missing result, and calls
-    that wait for each other (they come last in their turn). Results without a call are
+    errors lists missing, unknown and wrongly typed arguments, arguments whose parameter has a
+    type not in TYPES, a missing result, and calls that wait for each other (they come last in their turn). Results without a call are
     left out, since they belong to no conversation. Null texts are written as empty,
     repeated rows stay repeated, and empty tables give an empty result.
     """
