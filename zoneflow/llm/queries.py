@@ -8,6 +8,7 @@ from fractions import Fraction
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from zoneflow.llm.contamination import benchmark_matches
 from zoneflow.llm.exact_dedup import exact_duplicates
 from zoneflow.llm.mixing import mix_sources, training_order
 from zoneflow.llm.near_dedup import near_duplicates
@@ -88,3 +89,14 @@ def toxicity_scores(spark: SparkSession, tables: str) -> DataFrame:
     model = train_on_labels(docs, spark.read.parquet(f"{tables}/labels.parquet"))
     scored = score_toxicity(docs, model)
     return scored.select("doc_id", held_out().alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
+
+
+def contaminated_documents(spark: SparkSession, tables: str) -> DataFrame:
+    """How much of every document is in passages of 10 words that test items have too."""
+    items = spark.read.parquet(f"{tables}/benchmark.parquet")
+    found = benchmark_matches(_documents(spark, tables), items, WorkFolder(spark, "contamination"))
+    hit = F.aggregate("passages", F.lit(0).cast("long"), lambda total, p: total + p["words"])
+    return found.select(
+        "doc_id", "n_words", hit.alias("n_hit"), F.size("items").cast("long").alias("n_items"),
+        F.sha2(F.array_join(F.array_sort("items"), ",").cast("binary"), 256).alias("items_sha256"), (hit > 0).alias("contaminated"),
+    )
