@@ -19,7 +19,7 @@ _SPACED = re.compile(r" ?\S+|\s+(?!\S)|\s+")
 #: Parts that lie in a longer run of white space, where only the pattern above divides rightly.
 _AWKWARD = re.compile(r"|.*\s|\s\s.*", re.DOTALL)
 #: Letters, then punctuation: two pieces for every vocabulary here, and no accents to compose.
-_PLAIN = re.compile(f"( ?[{_LATIN}]+)([.,;:!?]{0,4})")
+_PLAIN = re.compile(f"( ?[{_LATIN}]+)([.,;:!?]{{0,4}})")
 
 
 def _split_spaced(text: str) -> list[str]:
@@ -65,10 +65,11 @@ class TextEncoder:
         if not plain:
             return self._encode_whole(part)
         word, marks = plain.groups()
-        ids = marks and (self._known.get(word) or self._older.get(word))
+        if self._lower:
+            word = word.lower()
+        ids = self._known.get(word) or self._older.get(word)
         if not ids:
-            plain = word.lower() if self._lower else word
-            plain = plain.replace(" ", self._space) if plain.isascii() else plain.translate(self._bytes)
+            plain = word.replace(" ", self._space) if word.isascii() else word.translate(self._bytes)
             ids = self._known[word] = array("I", [t.id for t in self._merge(plain)]).tobytes()
         if marks:
             if marks not in self._marks:
