@@ -16,7 +16,8 @@ is compared with the set at the vehicle's previous ping:
 The batch form expresses this with DataFrame operations: the previous zone set
 and the visit start are ordered scans (see ``operators.scan``), alerts are a
 grouped minimum per visit, transitions a scan over the pings that change zones,
-and the DWELL recurrence is resolved per time chunk (see ``_dwell_chunked``).
+and the DWELL recurrence is resolved per time chunk (see ``_dwell_chunked``). The
+scans run over segments of equal size, so that a busy vehicle uses many tasks.
 """
 
 from __future__ import annotations
@@ -27,9 +28,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from zoneflow.functions.times import MICROS
-from zoneflow.operators.scan import chunk_of, previous_value, running_max
+from zoneflow.operators.scan import in_segments, previous_value, running_max
 from zoneflow.operators.spatial import ZoneCatalogue, name_zones
-from zoneflow.session import shared_dir
+from zoneflow.session import WorkTables
 
 EVENT_COLUMNS = [
     "event_time", "vehicle_id", "route_id", "zone_id", "zone_name", "event_type",
@@ -51,7 +52,7 @@ ORDER = ["order_time", "seq_a", "seq_b"]
 
 @dataclass(frozen=True)
 class GeofenceParams:
-    """Thresholds in seconds, and the time chunk that splits long series."""
+    """Thresholds in seconds, and the time chunk that splits the dwell reports of long visits."""
     dwell_seconds: int = 120
     repeat_seconds: int = 60
     alert_seconds: int = 180
@@ -80,27 +81,28 @@ class Geofence:
     the zone set of each vehicle's last ping, its open visits with their alert and
     last-DWELL marks, and its pending exit.
 
-    With ``materialize`` (the default) the per-ping and per-change frames, which
-    every output reads, are checkpointed once to the shared folder instead of
-    being recomputed from the source for each output.
+    With ``drop_late``, a ping older than one before it in the order is ignored, as
+    live streams do, so that event times never go back.
+
+    The per-ping and per-change frames, which every output reads, are stored once in
+    the shared folder; ``release`` deletes them when no output is needed any more.
     """
 
     def __init__(self, pings: DataFrame, catalogue: ZoneCatalogue,
                  params: GeofenceParams = GeofenceParams(), ordered: bool = True,
-                 state: "GeofenceState | None" = None, materialize: bool = True):
+                 state: "GeofenceState | None" = None, drop_late: bool = False):
         self.catalogue = catalogue
-        self.materialize = materialize
+        self.tables = WorkTables(catalogue.zones.sparkSession, "geofence")
         self.params = params
         self.ordered = ordered
         self.state = state
+        self.drop_late = drop_late
         self.pings = (pings
                       .withColumn("seq_a", F.col("seq_a").cast("bigint"))
                       .withColumn("seq_b", F.col("seq_b").cast("bigint"))
-                      .withColumn("t_us", F.unix_micros("event_time"))
-                      .withColumn("chunk", chunk_of(F.col("order_time"), params.chunk_seconds)))
+                      .withColumn("t_us", F.unix_micros("event_time")))
         self._stepped = None
         self._changes = None
-        self._kept_pings = None
 
     # -- scans ----------------------------------------------------------------
     def stepped(self) -> DataFrame:
@@ -110,7 +112,7 @@ class Geofence:
             d = previous_value(self._source(), ["vehicle_id"], ORDER, "chunk",
                                F.col("zone_ids"), "prev_zone_ids", initial)
             prev = F.coalesce(F.col("prev_zone_ids"), F.array().cast("array<string>"))
-            self._stepped = self._keep(
+            self._stepped = self.tables.keep(
                 d.withColumn("prev_zone_ids", prev)
                 .withColumn("entered", F.array_except("zone_ids", "prev_zone_ids"))
                 .withColumn("exited", F.array_except("prev_zone_ids", "zone_ids")))
@@ -132,21 +134,21 @@ class Geofence:
                 F.col("t_us").alias("start_us")))
             initial = self.state.visits if self.state is not None else None
             rows = running_max(rows, ["vehicle_id", "zone_id"], ORDER, "chunk", visit, "visit", initial)
-            self._changes = self._keep(rows.withColumn("start_us", F.col("visit.start_us")))
+            self._changes = self.tables.keep(rows.withColumn("start_us", F.col("visit.start_us")))
         return self._changes
 
     def _source(self) -> DataFrame:
-        """The tagged pings, stored once: the ordered scan reads them twice (rows
-        and chunk summaries) and would otherwise parse the source twice."""
-        if self._kept_pings is None:
-            self._kept_pings = self._keep(self.pings)
-        return self._kept_pings
-
-    def _keep(self, df: DataFrame) -> DataFrame:
-        if not self.materialize:
-            return df
-        shared_dir(df.sparkSession)
-        return df.checkpoint(eager=True)
+        """The tagged pings in segments, without late ones if these are dropped."""
+        pings = in_segments(self.pings, self.tables, ["vehicle_id"], ORDER)
+        if not self.drop_late:
+            return pings
+        last = self.state.zone_sets.select("vehicle_id", F.col("last_us").alias("v")) if self.state is not None else None
+        latest = running_max(pings, ["vehicle_id"], ORDER, "chunk", F.col("t_us"), "latest_us", last, own=False)
+        return self.tables.keep(latest.where("latest_us IS NULL OR t_us >= latest_us").drop("latest_us"))
+
+    def release(self) -> None:
+        """Delete the stored frames; outputs not yet written are lost."""
+        self.tables.clear()
 
     # -- events ---------------------------------------------------------------
     def _event_rows(self, df: DataFrame, event_type: str, dwell: Column | None) -> DataFrame:
@@ -182,13 +184,19 @@ class Geofence:
         return self._event_rows(a, "ALERT", _seconds(F.col("t_us"), F.col("start_us")))
 
     def _dwell_rows(self) -> DataFrame:
-        p = self.params
+        p, visit = self.params, ["vehicle_id", "zone_id", "visit"]
         cand = self.changes().where(
             (F.col("change") == "stayed")
             & (F.col("t_us") - F.col("start_us") >= p.dwell_seconds * MICROS))
-        if self.ordered:
-            return _dwell_chunked(cand, p, self.state)
-        return _dwell_per_visit(cand, p, self.state)
+        if self.state is not None:
+            due = F.col("last_dwell_us").isNull() | (F.col("t_us") >= F.col("last_dwell_us") + p.repeat_seconds * MICROS)
+            cand = cand.join(self.state.last_dwell, visit, "left").where(due).drop("last_dwell_us")
+        if not self.ordered:
+            # A ping can only be reported if it is later than all candidates before it: each
+            # of those was reported itself or came too soon after a report.
+            cand = running_max(cand, visit, ORDER, "chunk", F.col("t_us"), "latest_us", own=False)
+            cand = cand.where("latest_us IS NULL OR t_us > latest_us").drop("latest_us")
+        return _dwell_chunked(cand, p)
 
     def dwells(self) -> DataFrame:
         d = self._dwell_rows()
@@ -275,19 +283,19 @@ def combine(events: DataFrame, transitions: DataFrame) -> DataFrame:
 
 # -- DWELL --------------------------------------------------------------------
 
-_PING = ["seq_a", "seq_b", "event_time", "route_id", "latitude", "longitude"]
+_PING = ["order_time", "seq_a", "seq_b", "event_time", "route_id", "latitude", "longitude"]
 
 
-def _dwell_chunked(cand: DataFrame, p: GeofenceParams, state) -> DataFrame:
-    """DWELL rows when each visit's pings are in event-time order.
+def _dwell_chunked(cand: DataFrame, p: GeofenceParams) -> DataFrame:
+    """DWELL rows of candidates whose times never go back within a visit.
 
     Within a visit, candidates are the stayed pings past the dwell threshold. The
     first is emitted, then each first candidate at least ``repeat`` after the last
     emitted one. Candidates at the same instant are reduced to the first (only it
-    can be emitted). They are then grouped by time chunk. A chain entering chunk
-    ``[S, S+B)`` always starts at one of the chunk's candidates up to ``S+repeat``
-    or at the first one after it, since the previous emission is before ``S``; the
-    chain from each such entry and its last emission are computed per chunk. A
+    can be emitted). They are then grouped by time chunk. A chain entering a chunk
+    whose first candidate is at ``S`` always starts at one of its candidates up to
+    ``S+repeat`` or at the first one after it, since the previous emission is before
+    ``S``; the chain from each such entry and its last emission are computed per chunk. A
     per-visit fold over the chunk summaries (a few numbers per chunk, not the
     pings) picks the actual entry of every chunk, and the chosen chains are
     expanded. No visit's pings are gathered in one task.
@@ -302,22 +310,18 @@ def _dwell_chunked(cand: DataFrame, p: GeofenceParams, state) -> DataFrame:
               .agg(F.sort_array(F.collect_list(F.struct("t_us", "p"))).alias("cs")))
     chain_out = (f"aggregate(ts, CAST(NULL AS BIGINT), (last, c) -> CASE WHEN c >= e AND "
                  f"(last IS NULL OR c >= last + {rep}) THEN c ELSE last END)")
-    entries = (f"concat(filter(ts, c -> c <= dchunk * {size} + {rep}), "
-               f"slice(filter(ts, c -> c > dchunk * {size} + {rep}), 1, 1))")
+    entries = (f"concat(filter(ts, c -> c <= ts[0] + {rep}), "
+               f"slice(filter(ts, c -> c > ts[0] + {rep}), 1, 1))")
     chunks = (chunks.withColumn("ts", F.expr("transform(cs, c -> c.t_us)"))
               .withColumn("pairs", F.expr(
                   f"transform({entries}, e -> named_struct('e', e, 'out', {chain_out}))"))
               .drop("ts"))
     per_visit = (chunks.groupBy(*visit)
                  .agg(F.sort_array(F.collect_list(F.struct("dchunk", "pairs"))).alias("chs")))
-    if state is not None:
-        per_visit = per_visit.join(state.last_dwell, visit, "left")
-    else:
-        per_visit = per_visit.withColumn("last_dwell_us", F.lit(None).cast("bigint"))
     pick = "try_element_at(filter(ch.pairs, x -> x.e >= acc.last + {rep}), 1)".format(rep=rep)
     first_pair = "try_element_at(ch.pairs, 1)"
     empty = "filter(array(named_struct('dchunk', CAST(0 AS BIGINT), 'e', CAST(0 AS BIGINT))), x -> false)"
-    fold = (f"aggregate(chs, named_struct('last', last_dwell_us, 'picks', {empty}), (acc, ch) -> "
+    fold = (f"aggregate(chs, named_struct('last', CAST(NULL AS BIGINT), 'picks', {empty}), (acc, ch) -> "
             f"CASE WHEN acc.last IS NULL THEN named_struct('last', {first_pair}.out, 'picks', "
             f"array_append(acc.picks, named_struct('dchunk', ch.dchunk, 'e', {first_pair}.e))) "
             f"WHEN {pick} IS NULL THEN acc "
@@ -333,35 +337,13 @@ def _dwell_chunked(cand: DataFrame, p: GeofenceParams, state) -> DataFrame:
     return emitted.select(*visit, F.col("c.t_us").alias("t_us"), "c.p.*")
 
 
-def _dwell_per_visit(cand: DataFrame, p: GeofenceParams, state) -> DataFrame:
-    """DWELL rows when pings are replayed in arrival order (times may go back).
-
-    The recurrence compares each candidate with the last emitted one in arrival
-    order, so it is folded per visit over the visit's candidates in that order.
-    """
-    rep = p.repeat_seconds * MICROS
-    visit = ["vehicle_id", "zone_id", "visit"]
-    per_visit = (cand.groupBy(*visit)
-                 .agg(F.sort_array(F.collect_list(F.struct(
-                     "order_time", "seq_a", "seq_b", "t_us", "event_time", "route_id", "latitude",
-                     "longitude", "start_us"))).alias("cs")))
-    if state is not None:
-        per_visit = per_visit.join(state.last_dwell, visit, "left")
-    else:
-        per_visit = per_visit.withColumn("last_dwell_us", F.lit(None).cast("bigint"))
-    fold = (f"aggregate(cs, named_struct('last', last_dwell_us, 'out', filter(cs, x -> false)), "
-            f"(acc, c) -> CASE WHEN acc.last IS NULL OR c.t_us - acc.last >= {rep} "
-            f"THEN named_struct('last', c.t_us, 'out', array_append(acc.out, c)) ELSE acc END).out")
-    return per_visit.select(*visit, F.explode(F.expr(fold)).alias("c")).select(*visit, "c.*")
-
-
 # -- state between runs -------------------------------------------------------
 
 @dataclass
 class GeofenceState:
-    """Per-vehicle geofence state between runs, as four small frames.
+    """Per-vehicle geofence state between runs, as five small frames.
 
-    zone_sets:  vehicle_id, v (sorted zone ids of the last ping), last_order (struct)
+    zone_sets:  vehicle_id, v (sorted zone ids of the last ping), last_us (latest event time)
     visits:     vehicle_id, zone_id, v (visit struct of the open visit)
     alerted:    vehicle_id, zone_id, visit (open visits that already alerted)
     last_dwell: vehicle_id, zone_id, visit, last_dwell_us (open visits with a DWELL)
@@ -376,10 +358,8 @@ class GeofenceState:
     @staticmethod
     def after(g: Geofence) -> "GeofenceState":
         old = g.state
-        pings = g.pings
-        last = (pings.groupBy("vehicle_id")
-                .agg(F.max_by(F.col("zone_ids"), F.struct(*ORDER)).alias("v"),
-                     F.max(F.struct(*ORDER)).alias("last_order")))
+        last = (g.stepped().groupBy("vehicle_id")
+                .agg(F.max_by(F.col("zone_ids"), F.struct(*ORDER)).alias("v"), F.max("t_us").alias("last_us")))
         zone_sets = last
         if old is not None:
             zone_sets = zone_sets.unionByName(
@@ -414,7 +394,7 @@ class GeofenceState:
             pending = pending.unionByName(
                 old.pending.join(last_cp.select("vehicle_id"), "vehicle_id", "left_anti"))
         pending = pending.where(F.col("v").isNotNull())
-        return GeofenceState(zone_sets.select("vehicle_id", "v", "last_order"), visits, alerted,
+        return GeofenceState(zone_sets.select("vehicle_id", "v", "last_us"), visits, alerted,
                              last_dwell, pending)
 
     def frames(self) -> dict[str, DataFrame]:

@@ -60,7 +60,9 @@ def run_day(spark: SparkSession, staged: str, date: str, catalogue: ZoneCatalogu
     stamped = g.events().withColumn("processing_time", F.current_timestamp())
     write_table(stamped, f"{out_dir}/zone_events", ZONE_EVENTS, date)
     write_table(g.transitions(), f"{out_dir}/zone_transitions", ZONE_TRANSITIONS, date)
-    return save_state(g.end_state(), f"{out_dir}/_state/{date}")
+    state = save_state(g.end_state(), f"{out_dir}/_state/{date}")
+    g.release()
+    return state
 
 
 def run_daily(spark: SparkSession, messages: DataFrame, catalogue: ZoneCatalogue, out_dir: str,

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings every zoneflow job relies on: UTC timestamps and adaptive execution
 # (runtime broadcast decisions, partition coalescing, skew-join splitting).
@@ -55,3 +55,40 @@ def shared_dir(spark: SparkSession) -> str:
 def new_work_dir(spark: SparkSession, name: str) -> str:
     """A fresh, uniquely named folder below the shared folder for one run."""
     return f"{shared_dir(spark)}/zoneflow/{name}/{uuid.uuid4().hex}"
+
+
+def remove_folder(spark: SparkSession, path: str) -> None:
+    """Delete a folder of the shared file system that the caller made itself."""
+    folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+    folder.getFileSystem(spark._jsc.hadoopConfiguration()).delete(folder, True)
+
+
+def folder_names(spark: SparkSession, path: str) -> list[str]:
+    """Names of the folders and files in a folder of the shared file system; none if it is missing."""
+    folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+    files = folder.getFileSystem(spark._jsc.hadoopConfiguration())
+    return [f.getPath().getName() for f in files.listStatus(folder)] if files.exists(folder) else []
+
+
+class WorkTables:
+    """Intermediate tables of one run, written below the shared folder.
+
+    They are computed once, survive the loss of an executor, and later steps read only
+    the columns they need.
+    """
+
+    def __init__(self, spark: SparkSession, name: str):
+        self.spark = spark
+        self.path = new_work_dir(spark, name)
+        self._count = 0
+
+    def keep(self, rows: DataFrame) -> DataFrame:
+        """Write rows as a table and return it."""
+        self._count += 1
+        path = f"{self.path}/{self._count}"
+        rows.write.parquet(path)
+        return self.spark.read.schema(rows.schema).parquet(path)
+
+    def clear(self) -> None:
+        """Delete all tables of this run; frames that read them can no longer be used."""
+        remove_folder(self.spark, self.path)

@@ -101,8 +101,7 @@ def _replace(rows: DataFrame, path: str, spec: TableSpec, old: DataFrame | None
     if old is not None:
         marks = old.select("day", "batch").where("day IS NOT NULL").distinct()
         rows = rows.unionByName(marks, allowMissingColumns=True)
-    n = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    (rows.repartitionByRange(n, "day", *spec.sort_keys).sortWithinPartitions("day", "batch", *spec.sort_keys)
+    (rows.repartitionByRange("day", *spec.sort_keys).sortWithinPartitions("day", "batch", *spec.sort_keys)
      .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("day", "batch").parquet(path))
 

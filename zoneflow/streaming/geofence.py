@@ -1,157 +1,69 @@
-"""The geofence on a live message stream with per-vehicle state.
-
-Pings are parsed and tagged with zones in the JVM; each vehicle's pings of a
-micro-batch then go to ``applyInPandasWithState``, which applies the geofence
-rules in arrival order and keeps the vehicle's state (open visits, their entry,
-alert and last-DWELL marks, the pending exit and the latest processed time)
-between micro-batches. A ping older than the vehicle's latest processed ping is
-ignored, so the result does not depend on how the stream is cut into batches.
-Output rows are written per micro-batch by ``foreachBatch`` into the day-
-partitioned event and transition tables, keyed by batch id, so a batch replayed
-after a restart replaces its own rows.
+"""The geofence on a live message stream, with every vehicle's state carried between micro-batches.
+
+A micro-batch is one run of the batch geofence (``operators.geofence``): it starts from
+the state that the micro-batch before it stored, takes each vehicle's pings in arrival
+order, ignores those older than the vehicle's latest, and stores its events, transitions
+and end state. The result thus does not depend on how the stream is cut, and a busy
+vehicle's pings spread over many tasks. All three are stored under the micro-batch's id,
+so one that is replayed after a restart starts from the same state and replaces its rows.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupStateTimeout
 
-from zoneflow.operators.geofence import COMBINED_COLUMNS, EVENT_COLUMNS, GeofenceParams
-from zoneflow.operators.spatial import ZoneCatalogue, name_zones, tag_zones
+from zoneflow.operators.geofence import Geofence, GeofenceParams, GeofenceState
+from zoneflow.operators.spatial import ZoneCatalogue, tag_zones
+from zoneflow.plans.incremental import load_state, save_state
+from zoneflow.plans.pipeline import message_pings
+from zoneflow.session import folder_names, remove_folder
 from zoneflow.sinks.tables import ZONE_EVENTS, ZONE_TRANSITIONS, write_table
-from zoneflow.sources.messages import normalize_positions, parse_messages
-
-STATE_SCHEMA = ("zones array<string>, entry_us array<bigint>, dwell_us array<bigint>, "
-                "alerted array<boolean>, pending_zone string, pending_us bigint, last_us bigint")
-
-OUTPUT_SCHEMA = ("kind string, t_us bigint, vehicle_id string, route_id string, zone_id string, "
-                 "event_type string, latitude double, longitude double, dwell_seconds bigint, "
-                 "from_zone_id string, to_zone_id string, travel_time_seconds bigint")
-
-_OUT_COLS = ["kind", "t_us", "vehicle_id", "route_id", "zone_id", "event_type", "latitude",
-             "longitude", "dwell_seconds", "from_zone_id", "to_zone_id", "travel_time_seconds"]
-
-
-def _vehicle_step(params: GeofenceParams):
-    dwell_s, repeat_s, alert_s = params.dwell_seconds, params.repeat_seconds, params.alert_seconds
-
-    def step(key, batches: Iterator, state) -> Iterator:
-        import pandas as pd
-
-        vehicle = key[0]
-        pdf = pd.concat(list(batches), ignore_index=True)
-        pdf = pdf.sort_values(["arrival_us", "seq_a", "seq_b"], kind="mergesort")
-        if state.exists:
-            zones, entry_us, dwell_us, alerted, p_zone, p_us, last_us = state.get
-            entry = dict(zip(zones, entry_us))
-            last_dwell = {z: d for z, d in zip(zones, dwell_us) if d is not None}
-            done = {z for z, a in zip(zones, alerted) if a}
-            pending = (p_zone, p_us) if p_zone is not None else None
-        else:
-            entry, last_dwell, done, pending, last_us = {}, {}, set(), None, None
-        out = []
 
-        def secs(later, earlier):
-            return (later - earlier) // 1_000_000
 
-        def event(t, route, z, kind, lat, lon, d):
-            out.append(("zone_event", t, vehicle, route, z, kind, lat, lon, d, None, None, None))
-
-        for t, route, lat, lon, now_ids in zip(pdf["t_us"], pdf["route_id"], pdf["latitude"],
-                                               pdf["longitude"], pdf["zone_ids"]):
-            t = int(t)
-            if last_us is not None and t < last_us:
-                continue
-            last_us = t if last_us is None else max(last_us, t)
-            now = set(now_ids)
-            before = set(entry)
-            for i, z in enumerate(sorted(now - before)):
-                event(t, route, z, "ENTER", lat, lon, None)
-                entry[z] = t
-                if i == 0 and pending is not None:
-                    if pending[0] != z:
-                        out.append(("zone_transition", t, vehicle, route, None, None, None, None,
-                                    None, pending[0], z, secs(t, pending[1])))
-                    pending = None
-            for z in sorted(before - now):
-                d = secs(t, entry[z])
-                event(t, route, z, "EXIT", lat, lon, d)
-                if d >= alert_s and z not in done:
-                    event(t, route, z, "ALERT", lat, lon, d)
-                entry.pop(z)
-                last_dwell.pop(z, None)
-                done.discard(z)
-                pending = (z, t)
-            for z in sorted(now & before):
-                d = secs(t, entry[z])
-                if d >= alert_s and z not in done:
-                    event(t, route, z, "ALERT", lat, lon, d)
-                    done.add(z)
-                if d >= dwell_s and (z not in last_dwell or secs(t, last_dwell[z]) >= repeat_s):
-                    event(t, route, z, "DWELL", lat, lon, d)
-                    last_dwell[z] = t
-        zones = sorted(entry)
-        state.update((zones, [entry[z] for z in zones], [last_dwell.get(z) for z in zones],
-                      [z in done for z in zones], pending[0] if pending else None,
-                      pending[1] if pending else None, last_us))
-        yield pd.DataFrame(out, columns=_OUT_COLS)
-
-    return step
-
-
-def geofence_stream(messages: DataFrame, catalogue: ZoneCatalogue,
-                    params: GeofenceParams = GeofenceParams()) -> DataFrame:
-    """Streaming events and transitions (the combined layout) from a message stream."""
-    pings = normalize_positions(parse_messages(messages), keep=["message_time"])
-    pings = tag_zones(pings, catalogue).select(
-        "vehicle_id", "route_id", "latitude", "longitude",
-        F.unix_micros("event_time").alias("t_us"),
-        F.unix_micros("message_time").alias("arrival_us"),
-        F.col("topic_partition").cast("bigint").alias("seq_a"),
-        F.col("record_offset").alias("seq_b"), "zone_ids")
-    out = pings.groupBy("vehicle_id").applyInPandasWithState(
-        _vehicle_step(params), OUTPUT_SCHEMA, STATE_SCHEMA, "append",
-        GroupStateTimeout.NoTimeout)
-    out = out.withColumn("event_time", F.timestamp_micros("t_us"))
-    for zone in ("zone", "from_zone", "to_zone"):
-        out = name_zones(out, catalogue, f"{zone}_id", f"{zone}_name")
-    return out.select(*COMBINED_COLUMNS)
-
-
-def write_geofence_batch(out_dir: str, console: bool = False):
-    """A ``foreachBatch`` function that splits a micro-batch by kind and appends
-    events (stamped with processing_time) and transitions to their tables, and prints
-    the micro-batch when ``console``."""
-
-    def write(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist()
-        try:
-            events = (batch.where(F.col("kind") == "zone_event").select(*EVENT_COLUMNS)
-                      .withColumn("processing_time", F.current_timestamp()))
-            transitions = batch.where(F.col("kind") == "zone_transition").select(
-                F.col("event_time").alias("transition_time"), "vehicle_id", "route_id",
-                "from_zone_id", "from_zone_name", "to_zone_id", "to_zone_name",
-                "travel_time_seconds")
-            write_table(events, f"{out_dir}/zone_events", ZONE_EVENTS, f"{batch_id:012d}")
-            write_table(transitions, f"{out_dir}/zone_transitions", ZONE_TRANSITIONS,
-                        f"{batch_id:012d}")
-            if console:
-                batch.show(truncate=False)
-        finally:
-            batch.unpersist()
-
-    return write
+class GeofenceBatches:
+    """A ``foreachBatch`` function that runs the geofence on one micro-batch after another.
+
+    Events (stamped with processing_time) and transitions go to their tables in
+    ``out_dir``, states to ``state_dir``. With ``console``, each micro-batch's rows are
+    printed.
+    """
+
+    def __init__(self, spark: SparkSession, catalogue: ZoneCatalogue, out_dir: str, state_dir: str,
+                 params: GeofenceParams = GeofenceParams(), console: bool = False):
+        self.spark, self.catalogue, self.params, self.console = spark, catalogue, params, console
+        self.out_dir, self.state_dir = out_dir, state_dir
+        self._own_states: list[str] = []
+
+    def state_before(self, batch: str) -> GeofenceState | None:
+        """What the last micro-batch before this one stored, which was complete before this one began."""
+        earlier = [name for name in folder_names(self.spark, self.state_dir) if name < batch]
+        return load_state(self.spark, f"{self.state_dir}/{max(earlier)}") if earlier else None
+
+    def __call__(self, messages: DataFrame, batch_id: int) -> None:
+        batch = f"{batch_id:012d}"
+        pings = tag_zones(message_pings(messages, arrival=True), self.catalogue)
+        fence = Geofence(pings, self.catalogue, self.params, state=self.state_before(batch), drop_late=True)
+        stamped = fence.events().withColumn("processing_time", F.current_timestamp())
+        write_table(stamped, f"{self.out_dir}/zone_events", ZONE_EVENTS, batch)
+        write_table(fence.transitions(), f"{self.out_dir}/zone_transitions", ZONE_TRANSITIONS, batch)
+        if self.console:
+            fence.combined().show(truncate=False)
+        save_state(fence.end_state(), f"{self.state_dir}/{batch}")
+        fence.release()
+        self._own_states.append(f"{self.state_dir}/{batch}")
+        # A replay of this micro-batch needs the state before it, and nothing older.
+        while len(self._own_states) > 2:
+            remove_folder(self.spark, self._own_states.pop(0))
 
 
 def start_geofence_stream(messages: DataFrame, catalogue: ZoneCatalogue, out_dir: str,
                           checkpoint: str, params: GeofenceParams = GeofenceParams(),
                           trigger: dict | None = None, console: bool = False):
-    """Start the streaming geofence job writing to ``out_dir``; returns the query."""
-    stream = geofence_stream(messages, catalogue, params)
-    writer = (stream.writeStream.foreachBatch(write_geofence_batch(out_dir, console))
-              .option("checkpointLocation", checkpoint).outputMode("append"))
-    writer = writer.trigger(**(trigger or {"processingTime": "5 seconds"}))
-    return writer.start()
+    """Start the streaming geofence job writing to ``out_dir``; returns the query.
+
+    Progress and vehicle states are kept in ``checkpoint``.
+    """
+    run = GeofenceBatches(messages.sparkSession, catalogue, out_dir, f"{checkpoint}/vehicles", params, console)
+    return (messages.writeStream.foreachBatch(run).option("checkpointLocation", checkpoint)
+            .trigger(**(trigger or {"processingTime": "5 seconds"})).start())
