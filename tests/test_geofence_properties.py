@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from tests import model
 from tests.conftest import read_rows
+from zoneflow.operators import scan
 from zoneflow.operators.geofence import GeofenceParams
 from zoneflow.operators.spatial import ZoneCatalogue
 from zoneflow.plans.pipeline import message_geofence
@@ -68,3 +69,18 @@ def test_alert_and_dwell_spacing(spark, sf001):
     dwells = ev.where("event_type = 'DWELL'").where(F.col("dwell_seconds") < 120)
     assert dwells.count() == 0
     assert ev.where("event_type = 'ENTER' AND dwell_seconds IS NOT NULL").count() == 0
+
+
+def test_busy_vehicle_is_scanned_in_many_segments(spark, odd, monkeypatch):
+    vehicle = "unknown"
+    messages = read_messages(spark, f"{odd}/position_messages.parquet")
+    catalogue = ZoneCatalogue(read_zones(spark, f"{odd}/zones.parquet"))
+    results = []
+    for rows in (10_000_000, 100):
+        monkeypatch.setattr(scan, "SEGMENT_ROWS", rows)
+        for arrival in (False, True):
+            fence = message_geofence(messages, catalogue, arrival=arrival, vehicle=vehicle)
+            results.append(_rows(fence.combined()))
+    sizes = [r["count"] for r in fence.changes().groupBy("chunk").count().collect()]
+    assert len(sizes) > 3 and max(sizes) < sum(sizes) / 2
+    assert results[:2] == results[2:] and results[0] != results[1]

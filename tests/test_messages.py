@@ -6,7 +6,7 @@ import datetime as dt
 from tests import model
 from tests.conftest import read_rows
 from zoneflow.plans import queries as q
-from zoneflow.sources.messages import MESSAGE_SCHEMA, normalize_positions, parse_messages
+from zoneflow.sources.messages import MESSAGE_SCHEMA, invalid_messages, normalize_positions, parse_messages
 
 
 def test_parse_matches_python(spark, odd):
@@ -41,7 +41,8 @@ def test_quarantine_and_pings_partition_the_messages(spark, odd):
 def test_valid_means_one_whole_object(spark):
     # Made-up messages: odd field types stay valid, anything beside one object does not.
     good = ['{"latitude": "1.0", "current_status": 2.0, "bearing": "90.5", "longitude": 3}', ' {"a": [1, {"b": 2}]} \n', "{}"]
-    bad = ['{"a": 1} junk', '{"a": 1}{"a": 2}', '{"a": 1},{"a": 2}', "{'a': 1}", '{"a": 1', "[]", "5", "null", "", None]
+    bad = ['{"a": 1} junk', '{"a": 1}{"a": 2}', '{"a": 1},{"a": 2}', "{'a': 1}", '{"a": 1', "[]", "5", "null", "", None,
+           '{"a": 1}] {}', '{"a": 1}]}', '{"a": 1},"b": {}', '{"a": 1}],[{}', '{"a": 1}],[{}]] {}', '{"a": NaN}']
     rows = [(0, i, dt.datetime(2026, 3, 1), "vehicle-positions", "k", v) for i, v in enumerate(good + bad)]
     parsed = parse_messages(spark.createDataFrame(rows, MESSAGE_SCHEMA)).orderBy("record_offset").collect()
     assert [r.valid for r in parsed] == [True] * len(good) + [False] * len(bad)
@@ -54,3 +55,16 @@ def test_impossible_reading_time_falls_back_to_message_time(spark):
     rows = [(0, 0, sent, "vehicle-positions", "k", value)]
     ping = normalize_positions(parse_messages(spark.createDataFrame(rows, MESSAGE_SCHEMA))).first()
     assert ping.event_time == sent
+
+
+def test_every_message_is_a_ping_or_in_quarantine(spark):
+    # Made-up messages whose latitude is no number.
+    latitudes = ["1", '"1.5"', '"n/a"', "true", "[1]", "NaN", '"NaN"', "null", '""', "{}"]
+    values = [f'{{"latitude": {x}, "longitude": 2}}' for x in latitudes] + ['{"latitude": 1, "longitude": 2}] {}', None]
+    rows = [(0, i, dt.datetime(2026, 3, 1), "vehicle-positions", "k", v) for i, v in enumerate(values)]
+    messages = spark.createDataFrame(rows, MESSAGE_SCHEMA)
+    pings = {r.record_offset for r in normalize_positions(parse_messages(messages)).collect()}
+    reasons = {r.record_offset: (r.reason, r.value) for r in invalid_messages(messages).collect()}
+    assert pings == {0, 1} and set(reasons) == set(range(2, len(values)))
+    assert {i for i, (reason, _) in reasons.items() if reason == "invalid_json"} == {5, 10, 11}
+    assert all(value == values[i] for i, (_, value) in reasons.items())

@@ -22,6 +22,8 @@ from zoneflow.session import WorkTables
 
 # Chunk number placed before every real chunk; carries state of earlier runs.
 FIRST_CHUNK = -(2 ** 62)
+# Rows that one task scans in order.
+SEGMENT_ROWS = 250_000
 
 
 def chunk_of(ts: Column, chunk_seconds: int) -> Column:
@@ -30,12 +32,16 @@ def chunk_of(ts: Column, chunk_seconds: int) -> Column:
 
 
 def in_segments(rows: DataFrame, tables: WorkTables, keys: list[str], order: list[str]) -> DataFrame:
-    """Store rows in ranges of keys and order of about equal size; ``chunk`` numbers them.
+    """Store rows in ranges of keys and order with about ``SEGMENT_ROWS`` each; ``chunk`` numbers them.
 
     Only a key with more rows than one range holds is in several. Rows are stored before
     they are divided too, because Spark reads them twice for that.
     """
-    ranged = tables.keep(rows).repartitionByRange(*keys, *order)
+    stored = tables.keep(rows)
+    count = -(-stored.count() // SEGMENT_ROWS)
+    if count <= 1:
+        return stored.withColumn("chunk", F.lit(0).cast("bigint"))
+    ranged = stored.repartitionByRange(count, *keys, *order)
     return tables.keep(ranged.withColumn("chunk", F.spark_partition_id().cast("bigint")))
 
 

@@ -12,13 +12,16 @@ first entry. Each stored state also cuts the lineage between days.
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from zoneflow.operators.geofence import Geofence, GeofenceParams, GeofenceState
 from zoneflow.operators.spatial import ZoneCatalogue, tag_zones
 from zoneflow.plans.pipeline import message_pings
-from zoneflow.sinks.tables import ZONE_EVENTS, ZONE_TRANSITIONS, write_table
+from zoneflow.session import at_once
+from zoneflow.sinks.tables import write_geofence_tables
 from zoneflow.functions.times import day_key
 
 _STATE_PARTS = ("zone_sets", "visits", "alerted", "last_dwell", "pending")
@@ -41,8 +44,7 @@ def save_state(state: GeofenceState, path: str) -> GeofenceState:
     """Store a state and return it read back (lineage cut)."""
     spark = state.zone_sets.sparkSession
     frames = state.frames()
-    for name in _STATE_PARTS:
-        frames[name].write.mode("overwrite").parquet(f"{path}/{name}")
+    at_once(*[partial(frames[name].write.mode("overwrite").parquet, f"{path}/{name}") for name in _STATE_PARTS])
     return load_state(spark, path)
 
 
@@ -57,9 +59,7 @@ def run_day(spark: SparkSession, staged: str, date: str, catalogue: ZoneCatalogu
     ``date``; returns the stored end state."""
     pings = spark.read.parquet(staged).where(F.col("date") == date).drop("date")
     g = Geofence(tag_zones(pings, catalogue), catalogue, params, state=state)
-    stamped = g.events().withColumn("processing_time", F.current_timestamp())
-    write_table(stamped, f"{out_dir}/zone_events", ZONE_EVENTS, date)
-    write_table(g.transitions(), f"{out_dir}/zone_transitions", ZONE_TRANSITIONS, date)
+    write_geofence_tables(g.events(), g.transitions(), out_dir, date)
     state = save_state(g.end_state(), f"{out_dir}/_state/{date}")
     g.release()
     return state

@@ -14,16 +14,16 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from zoneflow.operators.density import zone_density
+from zoneflow.operators.density import closing_arrivals, streamed_density, zone_density
 from zoneflow.operators.geofence import (COMBINED_COLUMNS, EVENT_COLUMNS, GeofenceParams,
                                          combine)
 from zoneflow.operators.spatial import ZoneCatalogue, join_zones, tag_zones
 from zoneflow.operators.spatial import zone_distances as distances_to_zones
 from zoneflow.plans import reports
 from zoneflow.plans.pipeline import message_geofence, message_zone_pairs
-from zoneflow.session import apply_defaults, new_work_dir, shared_dir
+from zoneflow.session import WorkTables, apply_defaults, new_work_dir, shared_dir
 from zoneflow.sinks.tables import (POSITION_HISTORY, QUARANTINE, ZONE_DENSITY, ZONE_EVENTS, ZONE_TRANSITIONS,
-                                   TableSpec, apply_retention, drop_repeats, read_table, write_table)
+                                   TableSpec, apply_retention, drop_repeats, read_table, write_geofence_tables, write_table)
 from zoneflow.sources import feed
 from zoneflow.sources.messages import (PARSED_COLUMNS, PING_COLUMNS, distinct_readings, invalid_messages,
                                        normalize_positions, parse_messages, read_messages)
@@ -149,18 +149,11 @@ def geofence_job(spark: SparkSession, d: str, out_dir: str | None = None) -> Dat
     the stored rows of both. A rerun into the same ``out_dir`` replaces its rows."""
     g = _geofence(spark, d)
     work = out_dir or new_work_dir(spark, "geofence_job")
-    run_geofence_tables(g.events(), g.transitions(), work, batch_id="batch")
+    write_geofence_tables(g.events(), g.transitions(), work, "batch")
+    g.release()
     return stored_geofence(spark, work)
 
 
-def run_geofence_tables(events: DataFrame, transitions: DataFrame, out_dir: str,
-                        batch_id: str) -> None:
-    """Append events (stamped with processing_time) and transitions to their tables."""
-    stamped = events.withColumn("processing_time", F.current_timestamp())
-    write_table(stamped, f"{out_dir}/zone_events", ZONE_EVENTS, batch_id)
-    write_table(transitions, f"{out_dir}/zone_transitions", ZONE_TRANSITIONS, batch_id)
-
-
 def stored_geofence(spark: SparkSession, out_dir: str) -> DataFrame:
     events = read_table(spark, f"{out_dir}/zone_events", ZONE_EVENTS).select(*EVENT_COLUMNS)
     transitions = read_table(spark, f"{out_dir}/zone_transitions", ZONE_TRANSITIONS)
@@ -207,6 +200,15 @@ def density_job(spark: SparkSession, d: str) -> DataFrame:
     return read_table(spark, f"{work}/zone_density", ZONE_DENSITY).drop("day")
 
 
+def density_by_partition_watermark(spark: SparkSession, d: str) -> DataFrame:
+    """The density that a stream with a watermark for each topic partition stores, ping by ping;
+    pings that it would drop as late are left out. Returns the stored rows."""
+    pings = normalize_positions(parse_messages(_messages(spark, d)), keep=["message_time"])
+    pings = WorkTables(spark, "partition_watermark").keep(pings)
+    density = streamed_density(join_zones(pings, _catalogue(spark, d)), closing_arrivals(pings))
+    return _stored_batch(spark, density, ZONE_DENSITY).drop("day")
+
+
 # -- streams ------------------------------------------------------------------
 
 def table_glob(d: str, name: str) -> str:

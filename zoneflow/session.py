@@ -3,7 +3,10 @@
 from __future__ import annotations
 
 import uuid
+from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
 # Settings every zoneflow job relies on: UTC timestamps and adaptive execution
@@ -63,6 +66,13 @@ def remove_folder(spark: SparkSession, path: str) -> None:
     folder.getFileSystem(spark._jsc.hadoopConfiguration()).delete(folder, True)
 
 
+def at_once(*jobs: Callable[[], object]) -> None:
+    """Run independent Spark jobs side by side, so that small ones do not wait for each other."""
+    with ThreadPoolExecutor(len(jobs)) as pool:
+        for done in [pool.submit(inheritable_thread_target(job)) for job in jobs]:
+            done.result()
+
+
 def folder_names(spark: SparkSession, path: str) -> list[str]:
     """Names of the folders and files in a folder of the shared file system; none if it is missing."""
     folder = spark._jvm.org.apache.hadoop.fs.Path(path)

@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from zoneflow.functions.times import day_key
+from zoneflow.session import at_once
 
 EVENT_SCHEMA = T.StructType([
     T.StructField("event_time", T.TimestampType()),
@@ -120,6 +121,13 @@ def write_table(df: DataFrame, path: str, spec: TableSpec, batch_id: str) -> Non
     _replace(rows, path, spec, old)
 
 
+def write_geofence_tables(events: DataFrame, transitions: DataFrame, out_dir: str, batch_id: str) -> None:
+    """Write a run's events (stamped with processing_time) and transitions to their tables."""
+    stamped = events.withColumn("processing_time", F.current_timestamp())
+    at_once(lambda: write_table(stamped, f"{out_dir}/zone_events", ZONE_EVENTS, batch_id),
+            lambda: write_table(transitions, f"{out_dir}/zone_transitions", ZONE_TRANSITIONS, batch_id))
+
+
 def read_table(spark: SparkSession, path: str, spec: TableSpec) -> DataFrame:
     """A stored table with its columns and ``day``; the batch folder level is hidden."""
     return _stored(spark, path, spec).select(*spec.columns, "day")

@@ -7,6 +7,8 @@ because a typed ``long`` field would silently turn them into nulls.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -14,6 +16,8 @@ from pyspark.sql import types as T
 from zoneflow.functions.times import event_time_or
 
 TOPIC = "vehicle-positions"
+# Stands after each message's value while it is parsed.
+END_MARK = uuid.uuid4().hex
 
 # Layout of a message as read from the topic or its archive.
 MESSAGE_SCHEMA = T.StructType([
@@ -84,10 +88,15 @@ def read_message_stream(spark: SparkSession, path: str | None = None,
     return reader.parquet(path)
 
 
-def _json_objects(value: str = "value"):
-    """All JSON objects in a value: as an array's only element, an object can have nothing after it."""
-    inside = F.concat(F.lit("["), value, F.lit("]"))
-    return F.from_json(inside, T.ArrayType(VALUE_SCHEMA), {"allowSingleQuotes": "false"})
+def _parsed_lists(value: str = "value"):
+    """The JSON values in ``value`` as one list, and a second list that holds the end mark.
+
+    A parser stops once what it reads is complete, whatever follows. The mark comes last
+    and no message can know it, so it is found only if the message did not end the lists.
+    """
+    inside = F.concat(F.lit("[["), value, F.lit(f'],[{{"entity_id":"{END_MARK}"}}]]'))
+    strict = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+    return F.from_json(inside, T.ArrayType(T.ArrayType(VALUE_SCHEMA)), strict)
 
 
 def _with_parsed(messages: DataFrame) -> DataFrame:
@@ -97,17 +106,17 @@ def _with_parsed(messages: DataFrame) -> DataFrame:
     fields cannot be pushed below them, so the optimizer does not copy this work on the
     whole value into every expression that reads a field.
     """
-    parsed = messages.withColumn("_all", F.explode(F.array(_json_objects())))
-    whole = (F.size("_all") == 1) & F.rtrim("value", F.lit(" \t\r\n")).endswith("}")
-    return parsed.withColumn("_j", F.explode(F.array(F.when(whole, F.get("_all", F.lit(0)))))).drop("_all")
+    parsed = messages.withColumn("_all", F.explode(F.array(_parsed_lists())))
+    alone = F.expr(f"size(_all) = 2 AND size(_all[0]) = 1 AND get(_all[1], 0).entity_id = '{END_MARK}'")
+    return parsed.withColumn("_j", F.explode(F.array(F.when(alone, F.expr("get(_all[0], 0)"))))).drop("_all")
 
 
 def _valid_json():
     return F.col("_j").isNotNull()
 
 
-def parse_messages(messages: DataFrame) -> DataFrame:
-    """Typed position columns from each message's JSON value.
+def parse_messages(messages: DataFrame, keep: list[str] | None = None) -> DataFrame:
+    """Typed position columns from each message's JSON value, and the columns to ``keep``.
 
     ``valid`` is false when the value is not one complete JSON object; all parsed
     columns are then null. Message coordinates (partition, offset, time, key) are kept.
@@ -130,12 +139,13 @@ def parse_messages(messages: DataFrame) -> DataFrame:
             "try_cast(try_cast(trim(_j.timestamp) AS DECIMAL(38, 9)) AS BIGINT)")),
         field("stop_id"),
         field("ingested_at", F.expr("try_cast(_j.ingested_at AS TIMESTAMP)")),
-    )
+        *(keep or []))
 
 
 def usable(parsed: DataFrame):
-    """Predicate of messages the jobs can use: valid JSON with both coordinates."""
-    return (F.col("valid") & F.col("latitude").isNotNull() & F.col("longitude").isNotNull())
+    """Predicate of messages the jobs can use: valid JSON with a number for both coordinates."""
+    given = [F.col(c).isNotNull() & ~F.isnan(c) for c in ("latitude", "longitude")]
+    return F.col("valid") & given[0] & given[1]
 
 
 def normalize_positions(parsed: DataFrame, keep: list[str] | None = None) -> DataFrame:
@@ -167,9 +177,7 @@ def invalid_messages(messages: DataFrame) -> DataFrame:
     """Messages the jobs drop, with the reason: 'invalid_json' when the value is not
     one complete JSON object, else 'missing_coordinates'. Together with
     ``normalize_positions`` this accounts for every message exactly once."""
-    j = _with_parsed(messages)
-    has_coords = F.col("_j.latitude").isNotNull() & F.col("_j.longitude").isNotNull()
-    reason = (F.when(~_valid_json(), F.lit("invalid_json"))
-              .when(~has_coords, F.lit("missing_coordinates")))
-    return (j.withColumn("reason", reason).where(F.col("reason").isNotNull())
+    parsed = parse_messages(messages, keep=["value"])
+    reason = F.when(F.col("valid"), F.lit("missing_coordinates")).otherwise(F.lit("invalid_json"))
+    return (parsed.where(~usable(parsed)).withColumn("reason", reason)
             .select("topic_partition", "record_offset", "message_time", "key", "value", "reason"))

@@ -11,14 +11,13 @@ so one that is replayed after a restart starts from the same state and replaces
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from zoneflow.operators.geofence import Geofence, GeofenceParams, GeofenceState
 from zoneflow.operators.spatial import ZoneCatalogue, tag_zones
 from zoneflow.plans.incremental import load_state, save_state
 from zoneflow.plans.pipeline import message_pings
-from zoneflow.session import folder_names, remove_folder
-from zoneflow.sinks.tables import ZONE_EVENTS, ZONE_TRANSITIONS, write_table
+from zoneflow.session import at_once, folder_names, remove_folder
+from zoneflow.sinks.tables import write_geofence_tables
 
 
 class GeofenceBatches:
@@ -44,12 +43,11 @@ class GeofenceBatches:
         batch = f"{batch_id:012d}"
         pings = tag_zones(message_pings(messages, arrival=True), self.catalogue)
         fence = Geofence(pings, self.catalogue, self.params, state=self.state_before(batch), drop_late=True)
-        stamped = fence.events().withColumn("processing_time", F.current_timestamp())
-        write_table(stamped, f"{self.out_dir}/zone_events", ZONE_EVENTS, batch)
-        write_table(fence.transitions(), f"{self.out_dir}/zone_transitions", ZONE_TRANSITIONS, batch)
+        events, transitions, state = fence.events(), fence.transitions(), fence.end_state()
+        at_once(lambda: write_geofence_tables(events, transitions, self.out_dir, batch),
+                lambda: save_state(state, f"{self.state_dir}/{batch}"))
         if self.console:
             fence.combined().show(truncate=False)
-        save_state(fence.end_state(), f"{self.state_dir}/{batch}")
         fence.release()
         self._own_states.append(f"{self.state_dir}/{batch}")
         # A replay of this micro-batch needs the state before it, and nothing older.
