@@ -5,10 +5,11 @@ from __future__ import annotations
 import os
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.conftest import read_rows
 from tests import model
-from zoneflow.operators.spatial import ZoneCatalogue, join_zones, tag_zones, zone_distances
+from zoneflow.operators.spatial import GRIDS, ZoneCatalogue, join_zones, tag_zones, zone_distances
 from zoneflow.plans import queries as q
 
 
@@ -70,6 +71,17 @@ def test_zones_match_across_the_date_line(spark):
     assert [r.zone_ids for r in tagged] == [["edge"], ["home"], [], ["home"], ["pole"], ["pole"]]
 
 
+def test_large_zones_keep_small_ones_on_fine_cells(spark):
+    # Made-up zones: two stops inside a country.
+    zones = spark.createDataFrame([("b", "Stop", 50.0, 8.0, 50.0), ("c", "Stop", 50.0, 8.0005, 50.0), ("a", "Country", 51.0, 9.0, 400_000.0)],
+                                  "zone_id string, zone_name string, lat double, lon double, radius_m double")
+    catalogue = ZoneCatalogue(zones)
+    assert len(catalogue.grids) == 2 and catalogue.grids[0] == GRIDS[0]
+    assert catalogue.cells(GRIDS[0]).agg(F.max(F.size("_near"))).first()[0] == 2
+    pings = spark.createDataFrame([(0, 50.0, 8.0002), (1, 51.0, 9.0), (2, 10.0, 9.0)], "id int, latitude double, longitude double")
+    assert [r.zone_ids for r in tag_zones(pings, catalogue).orderBy("id").collect()] == [["a", "b", "c"], ["a"], []]
+
+
 def test_many_zones_of_all_sizes(spark):
     # Made-up zones, from a few metres to half the globe, against the distance to every zone.
     zones = spark.range(700).selectExpr(

@@ -1,11 +1,12 @@
 """Matching pings to circular zones.
 
 A ping is inside a zone when its haversine distance to the centre is at most the
-radius. The zone catalogue is turned into a table with one row per grid cell,
-holding the cell's candidate zones. Each ping joins its one cell and keeps the
-candidates that pass the exact distance test. Pings are never regrouped, the plan
-is the same for every catalogue size and for streams, and Spark broadcasts the
-cell table when it is small.
+radius. Each zone is stored in the cells of the finest grid on which it covers few
+of them, so a country-sized zone does not coarsen the cells of small stops. For
+every grid in use, a table holds one row per cell with its candidate zones. A ping
+joins its one cell of each grid and keeps the candidates that pass the exact
+distance test. Pings are never regrouped, the plan is alike for catalogues of every
+size and for streams, and Spark broadcasts cell tables when they are small.
 """
 
 from __future__ import annotations
@@ -17,8 +18,9 @@ from pyspark.sql import functions as F
 
 from zoneflow.functions.geo import EARTH_RADIUS_M, haversine_m
 
-# Cells around the globe, finest first. The finest grid is used whose cells stay few.
-GRIDS = (36000, 18000, 7200, 3600, 1800, 720, 360, 90, 36, 12, 4)
+# Cells around the globe, finest first.
+GRIDS = (36000, 7200, 1800, 360, 36, 4)
+# A zone's cells on its grid; only the coarsest grid takes zones with more.
 CELLS_PER_ZONE = 128
 # Widens a zone's box in degrees, so that rounding cannot lose a cell.
 MARGIN_DEG = 1e-6
@@ -35,6 +37,10 @@ def _on_globe(lat: Column, lon: Column) -> tuple[Column, Column]:
     return F.when(beyond, 270 - turned).otherwise(turned - 90), F.when(beyond, lon + 180).otherwise(lon)
 
 
+def _cell(degrees: Column, grid: int) -> Column:
+    return F.floor(degrees * (grid / 360))
+
+
 class ZoneCatalogue:
     """A zone table prepared for point tests."""
 
@@ -50,28 +56,26 @@ class ZoneCatalogue:
         wide = F.degrees(F.asin(F.sin(reach) / F.cos(F.radians("at_lat")))) + MARGIN_DEG
         return boxes.withColumn("wide", F.when(F.abs("at_lat") + F.col("high") >= 90, 180.0).otherwise(wide))
 
+    def _placed(self) -> DataFrame:
+        """The boxes with ``grid``, the finest grid on which each covers few cells."""
+        fits = [F.when((F.col("high") * (2 * n / 360) + 2) * (F.col("wide") * (2 * n / 360) + 2) <= CELLS_PER_ZONE, n)
+                for n in GRIDS]
+        return self._boxes().withColumn("grid", F.coalesce(*fits, F.lit(GRIDS[-1])))
+
     @cached_property
-    def grid(self) -> int:
-        """Cells around the globe: the finest grid with few cells for each zone on average."""
-        boxes = self._boxes()
-        sizes = boxes.agg(F.count(F.lit(1)), *[
-            F.sum((F.col("high") * (2 * n / 360) + 2) * (F.col("wide") * (2 * n / 360) + 2)) for n in GRIDS]).first()
-        fitting = [n for n, cells in zip(GRIDS, sizes[1:]) if (cells or 0) <= CELLS_PER_ZONE * sizes[0]]
-        return fitting[0] if fitting else GRIDS[-1]
-
-    def _cell(self, degrees: Column) -> Column:
-        return F.floor(degrees * (self.grid / 360))
-
-    def cells(self) -> DataFrame:
-        """One row per grid cell that a zone touches, with its zones sorted by id."""
+    def grids(self) -> list[int]:
+        """The grids that hold zones, finest first."""
+        return sorted((r.grid for r in self._placed().select("grid").distinct().collect()), reverse=True)
+
+    def cells(self, grid: int) -> DataFrame:
+        """One row per cell that a zone of this grid touches, with its zones."""
         def span(at, half):
-            return F.sequence(self._cell(F.col(at) - F.col(half)), self._cell(F.col(at) + F.col(half)))
+            return F.sequence(_cell(F.col(at) - F.col(half), grid), _cell(F.col(at) + F.col(half), grid))
 
-        around = F.array_distinct(F.transform(span("at_lon", "wide"), lambda x: F.pmod(x, F.lit(self.grid))))
-        return (self._boxes().withColumn("cell_lat", F.explode(span("at_lat", "high")))
+        around = F.array_distinct(F.transform(span("at_lon", "wide"), lambda x: F.pmod(x, F.lit(grid))))
+        return (self._placed().where(F.col("grid") == grid).withColumn("cell_lat", F.explode(span("at_lat", "high")))
                 .withColumn("cell_lon", F.explode(around))
-                .groupBy("cell_lat", "cell_lon")
-                .agg(F.sort_array(F.collect_list(F.struct(*_ZONE))).alias("_near")))
+                .groupBy("cell_lat", "cell_lon").agg(F.collect_list(F.struct(*_ZONE)).alias("_near")))
 
     def blocks(self) -> tuple[DataFrame, int]:
         """All zones in numbered rows of about ``BLOCK_ZONES``, and how many numbers there are."""
@@ -84,11 +88,15 @@ def with_zones(pings: DataFrame, catalogue: ZoneCatalogue, out: str = "_zones")
     """Add ``out``: the zones containing each ping as structs sorted by id ([] if none)."""
     lat, lon = F.col("latitude"), F.col("longitude")
     at_lat, at_lon = _on_globe(lat, lon)
-    inside = F.filter("_near", lambda z: haversine_m(lat, lon, z["lat"], z["lon"]) <= z["radius_m"])
-    found = (pings.withColumn("cell_lat", catalogue._cell(at_lat))
-             .withColumn("cell_lon", F.pmod(catalogue._cell(at_lon), F.lit(catalogue.grid)))
-             .join(catalogue.cells(), ["cell_lat", "cell_lon"], "left"))
-    return found.select(*pings.columns, F.coalesce(inside, F.array()).alias(out))
+    found, near = pings, [F.array().cast("array<struct<zone_id:string,zone_name:string,lat:double,lon:double,radius_m:double>>")]
+    for grid in catalogue.grids:
+        cells = catalogue.cells(grid).withColumnRenamed("_near", f"_near{grid}")
+        found = (found.withColumn("cell_lat", _cell(at_lat, grid))
+                 .withColumn("cell_lon", F.pmod(_cell(at_lon, grid), F.lit(grid)))
+                 .join(cells, ["cell_lat", "cell_lon"], "left").drop("cell_lat", "cell_lon"))
+        inside = F.filter(f"_near{grid}", lambda z: haversine_m(lat, lon, z["lat"], z["lon"]) <= z["radius_m"])
+        near.append(F.coalesce(inside, F.array()))
+    return found.select(*pings.columns, F.sort_array(F.concat(*near)).alias(out))
 
 
 def tag_zones(pings: DataFrame, catalogue: ZoneCatalogue, out: str = "zone_ids") -> DataFrame:

@@ -19,7 +19,8 @@ from zoneflow.operators.geofence import (COMBINED_COLUMNS, EVENT_COLUMNS, Geofen
                                          combine)
 from zoneflow.operators.spatial import ZoneCatalogue, join_zones, tag_zones
 from zoneflow.operators.spatial import zone_distances as distances_to_zones
-from zoneflow.plans import reports
+from zoneflow.plans import planning, reports
+from zoneflow.plans.history import PositionHistory
 from zoneflow.plans.pipeline import message_geofence, message_zone_pairs
 from zoneflow.session import WorkTables, apply_defaults, new_work_dir, shared_dir
 from zoneflow.sinks.tables import (POSITION_HISTORY, QUARANTINE, ZONE_DENSITY, ZONE_EVENTS, ZONE_TRANSITIONS,
@@ -71,6 +72,23 @@ def position_history_job(spark: SparkSession, d: str) -> DataFrame:
     return _stored_batch(spark, distinct_readings(_messages(spark, d)), POSITION_HISTORY)
 
 
+def position_history_updates(spark: SparkSession, d: str) -> DataFrame:
+    """The history kept up to date by one run for each day of messages, whose load also holds
+    the day before once more; returns what every run changed."""
+    messages = _messages(spark, d)
+    history = PositionHistory(spark, f"{new_work_dir(spark, 'history_updates')}/{POSITION_HISTORY.name}")
+    days = sorted(r.day for r in messages.select(F.to_date("message_time").alias("day")).distinct().collect())
+    for before, day in zip(days[:1] + days, days):
+        sent = [(F.col("message_time") >= F.lit(x).cast("timestamp")) & (F.col("message_time") < F.lit(x + dt.timedelta(1)).cast("timestamp"))
+                for x in (before, day)]
+        history.merge(messages.where(sent[0] | sent[1]), day.strftime("%Y%m%d"))
+    return history.changes()
+
+
+def topic_health(spark: SparkSession, d: str) -> DataFrame:
+    return planning.topic_health(_messages(spark, d), WorkTables(spark, "topic_health"))
+
+
 def _stored_batch(spark: SparkSession, rows: DataFrame, spec: TableSpec) -> DataFrame:
     path = f"{new_work_dir(spark, spec.name)}/{spec.name}"
     write_table(rows, path, spec, "batch")
@@ -190,6 +208,14 @@ def daily_zone_report(spark: SparkSession, d: str) -> DataFrame:
     return reports.daily_zone_report(_geofence(spark, d))
 
 
+def vehicle_mileage(spark: SparkSession, d: str) -> DataFrame:
+    return planning.vehicle_mileage(_messages(spark, d), WorkTables(spark, "vehicle_mileage"))
+
+
+def zone_candidates(spark: SparkSession, d: str) -> DataFrame:
+    return planning.zone_candidates(_messages(spark, d), _catalogue(spark, d), WorkTables(spark, "zone_candidates"))
+
+
 # -- density ------------------------------------------------------------------
 
 def density_job(spark: SparkSession, d: str) -> DataFrame:
@@ -391,3 +417,11 @@ def dwell_statistics(spark: SparkSession, d: str) -> DataFrame:
 
 def route_headways(spark: SparkSession, d: str) -> DataFrame:
     return reports.route_headways(_log(spark, d, "zone_event_log"))
+
+
+def route_transfers(spark: SparkSession, d: str) -> DataFrame:
+    return planning.route_transfers(_log(spark, d, "zone_event_log"), WorkTables(spark, "route_transfers"))
+
+
+def travel_time_forecast(spark: SparkSession, d: str) -> DataFrame:
+    return planning.travel_time_forecast(_log(spark, d, "zone_transition_log"))

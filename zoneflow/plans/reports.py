@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from zoneflow.functions.times import day_key, floor_seconds_between
@@ -78,6 +78,18 @@ def dwells_per_day(events: DataFrame) -> DataFrame:
             .agg(F.count(F.lit(1)).alias("dwell_events")))
 
 
+def ranked(counted: DataFrame, keys: list[str], value: str) -> DataFrame:
+    """Add to distinct values with their number ``n`` how many rows of the group don't exceed
+    them (``upto``) and how many it has (``total``), for ``percentile``."""
+    group = Window.partitionBy(*keys)
+    return counted.withColumn("upto", F.sum("n").over(group.orderBy(value))).withColumn("total", F.sum("n").over(group))
+
+
+def percentile(value: str, p: int) -> Column:
+    """Aggregate over ranked values: the smallest that at least ``p`` percent of the rows don't exceed."""
+    return F.min(F.when(F.col("upto") * 100 >= F.col("total") * p, F.col(value)))
+
+
 def dwell_statistics(events: DataFrame) -> DataFrame:
     """Visits per zone with the mean, exact median, 95th percentile and maximum of their
     seconds, to choose thresholds. A percentile is the smallest stored value that enough
@@ -85,16 +97,9 @@ def dwell_statistics(events: DataFrame) -> DataFrame:
     ranked over its distinct lengths only."""
     lengths = (events.where("event_type = 'EXIT' AND dwell_seconds IS NOT NULL")
                .groupBy("zone_id", "dwell_seconds").agg(F.count(F.lit(1)).alias("n")))
-    zone = Window.partitionBy("zone_id")
-    ranked = (lengths.withColumn("upto", F.sum("n").over(zone.orderBy("dwell_seconds")))
-              .withColumn("visits", F.sum("n").over(zone)))
-
-    def percentile(p: int):
-        return F.min(F.when(F.col("upto") * 100 >= F.col("visits") * p, F.col("dwell_seconds")))
-
-    return ranked.groupBy("zone_id").agg(
+    return ranked(lengths, ["zone_id"], "dwell_seconds").groupBy("zone_id").agg(
         F.sum("n").alias("visits"), (F.sum(F.col("dwell_seconds").cast("double") * F.col("n")) / F.sum("n")).alias("mean_seconds"),
-        percentile(50).alias("median_seconds"), percentile(95).alias("p95_seconds"), F.max("dwell_seconds").alias("max_seconds"))
+        percentile("dwell_seconds", 50).alias("median_seconds"), percentile("dwell_seconds", 95).alias("p95_seconds"), F.max("dwell_seconds").alias("max_seconds"))
 
 
 def route_headways(events: DataFrame) -> DataFrame:

@@ -80,6 +80,12 @@ def folder_names(spark: SparkSession, path: str) -> list[str]:
     return [f.getPath().getName() for f in files.listStatus(folder)] if files.exists(folder) else []
 
 
+def create_marker(spark: SparkSession, path: str) -> None:
+    """Create an empty file in the shared file system, at once or not at all."""
+    file = spark._jvm.org.apache.hadoop.fs.Path(path)
+    file.getFileSystem(spark._jsc.hadoopConfiguration()).createNewFile(file)
+
+
 class WorkTables:
     """Intermediate tables of one run, written below the shared folder.
 

@@ -133,6 +133,11 @@ def read_table(spark: SparkSession, path: str, spec: TableSpec) -> DataFrame:
     return _stored(spark, path, spec).select(*spec.columns, "day")
 
 
+def read_batches(spark: SparkSession, path: str, spec: TableSpec, batches: list[str]) -> DataFrame:
+    """The rows of the named batches with their ``day`` and ``batch``; other folders aren't read."""
+    return _stored(spark, path, spec).where(F.col("batch").isin(batches))
+
+
 def stored_days(spark: SparkSession, path: str, spec: TableSpec) -> list[str]:
     """Days that hold rows, in order."""
     days = read_table(spark, path, spec).select("day").distinct().where("day IS NOT NULL")

@@ -56,6 +56,10 @@ PING_COLUMNS = [
     "latitude", "longitude", "event_time",
 ]
 
+# Messages that agree in these columns carry the same reading.
+READING = ["event_time", "entity_id", "trip_id", "route_id", "vehicle_id", "latitude", "longitude", "bearing",
+           "current_status", "stop_id"]
+
 
 def read_messages(spark: SparkSession, path: str) -> DataFrame:
     """Archived messages (Parquet) with the topic layout."""
@@ -162,15 +166,17 @@ def normalize_positions(parsed: DataFrame, keep: list[str] | None = None) -> Dat
         *extra)
 
 
+def first_message():
+    """Aggregate ``first``: the coordinates of a reading's earliest message."""
+    return F.min(F.struct("message_time", "topic_partition", "record_offset")).alias("first")
+
+
 def distinct_readings(messages: DataFrame) -> DataFrame:
     """Each reading of the usable messages once, with its first message's coordinates and
     the number of messages that carried it. Ids stay as they were sent."""
     parsed = parse_messages(messages)
-    reading = ["event_time", "entity_id", "trip_id", "route_id", "vehicle_id", "latitude", "longitude", "bearing",
-               "current_status", "stop_id"]
-    first = F.min(F.struct("message_time", "topic_partition", "record_offset")).alias("first")
     return (parsed.where(usable(parsed)).withColumn("event_time", event_time_or(F.col("timestamp"), F.col("message_time")))
-            .groupBy(*reading).agg(first, F.count(F.lit(1)).alias("messages")).select("first.*", *reading, "messages"))
+            .groupBy(*READING).agg(first_message(), F.count(F.lit(1)).alias("messages")).select("first.*", *READING, "messages"))
 
 
 def invalid_messages(messages: DataFrame) -> DataFrame:
