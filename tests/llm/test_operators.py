@@ -12,6 +12,7 @@ from fractions import Fraction
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 from zoneflow.llm import exact_dedup, mixing, near_dedup, near_vectors, packing, passages, sharding, token_files, tokens, tool_chats, toxicity, words
 from zoneflow.llm.tables import WorkFolder
@@ -230,7 +231,7 @@ def test_tool_calls(spark, work):
     messages = spark.createDataFrame([(1, 0, "user", "hi"), (1, 1, "assistant", None)], "conv_id long, turn long, role string, text string")
     asked = [("b", "a", "add", '{"y": 2, "x": 1}'), ("a", None, "add", '{"x": "no", "z": 1}'), ("c", "d", "none", "{"), ("d", "c", "add", "{bad")]
     calls = spark.createDataFrame([(1, 1, *a) for a in asked], "conv_id long, turn long, call_id string, after string, name string, arguments string")
-    results = spark.createDataFrame([(i, "3") for i in "abc"], "call_id string, content string")
+    results = spark.createDataFrame([(1, i, "3") for i in "abc"], "conv_id long, call_id string, content string")
     schema = "name string, parameters array<struct<name:string,type:string,required:boolean>>"
     tools = spark.createDataFrame([("add", [("x", "integer", True), ("y", "integer", False)])], schema)
     rows = tool_chats.link_tool_calls(messages, calls, results, tools, work).orderBy("position").collect()
@@ -242,12 +243,41 @@ def test_tool_calls(spark, work):
     assert rows[4].message == json.dumps(json.loads(rows[4].message), sort_keys=True, separators=(",", ":"))
 
 
+def tool_tables(spark, calls, results):
+    """Tables for made-up calls (conv_id, turn, call_id, after) and results, with columns that clash with the operator's own."""
+    asked = spark.createDataFrame([(*c, "go", "{}", 7, "x") for c in calls],
+                                  "conv_id string, turn long, call_id string, after string, name string, arguments string, level int, parameters string")
+    given = spark.createDataFrame([(*r, 9) for r in results], "conv_id string, call_id string, content string, answers int")
+    tools = spark.createDataFrame([("go", []), ("go", [])], "name string, parameters array<struct<name:string,type:string,required:boolean>>")
+    return spark.createDataFrame([], "conv_id string, turn long, role string, text string"), asked, given, tools
+
+
+def test_tool_calls_stay_in_their_conversation(spark, work):
+    calls = [("a", 0, "call_0", None), ("b", 0, "call_0", None), (None, 0, "call_0", None), ("", 0, "call_0", None), ("a", 0, None, "call_0"), ("b", 1, None, None)]
+    results = [("a", "call_0", "for a"), (None, "call_0", "for none"), ("", "call_0", "for blank"), ("c", "call_0", "for nobody"), ("a", None, "lost")]
+    rows = tool_chats.link_tool_calls(*tool_tables(spark, calls, results), work).collect()
+    entries = {(r.conv_id, r.position): (r.role, json.loads(r.message).get("content"), r.errors) for r in rows}
+    assert len(entries) == len(rows) and entries == {
+        ("a", 0): ("assistant", None, []), ("a", 1): ("tool", "for a", []), ("a", 2): ("assistant", None, ["no identifier", "no result"]),
+        ("b", 0): ("assistant", None, ["no result"]), ("b", 1): ("assistant", None, ["no identifier", "no result"]),
+        (None, 0): ("assistant", None, []), (None, 1): ("tool", "for none", []), ("", 0): ("assistant", None, []), ("", 1): ("tool", "for blank", [])}
+
+
+def test_a_long_chain_of_tool_calls(spark, work):
+    chain = [("a", 0, f"c{i}", f"c{i - 1}" if i else None) for i in range(1000)]
+    waiting = [("a", 0, "x", "y"), ("a", 0, "y", "x"), ("a", 0, "z", "x")]
+    calls = tool_tables(spark, chain + waiting, [])[1].withColumn("conv", F.col("conv_id"))
+    levels = {r.call_id: r.level for r in tool_chats.call_levels(calls, work).collect()}
+    assert levels == {f"c{i}": i for i in range(1000)} | dict.fromkeys("xyz")
+    assert len(work._written) <= 13
+
+
 def test_tool_arguments_of_every_type(spark, work):
     # Made-up calls of a made-up tool.
     given = {"good": '{"l": [1, "a"], "o": {"k": 1}}', "bad": '{"l": {"k": 1}, "o": [1]}', "odd": '{"l": [], "o": {}, "d": "2024-01-01"}'}
     calls = spark.createDataFrame([(1, 1, i, None, "put", a) for i, a in given.items()], "conv_id long, turn long, call_id string, after string, name string, arguments string")
     messages = spark.createDataFrame([], "conv_id long, turn long, role string, text string")
-    results = spark.createDataFrame([(i, "done") for i in given], "call_id string, content string")
+    results = spark.createDataFrame([(1, i, "done") for i in given], "conv_id long, call_id string, content string")
     schema = "name string, parameters array<struct<name:string,type:string,required:boolean>>"
     tools = spark.createDataFrame([("put", [("l", "array", True), ("o", "object", True), ("d", "date", False)])], schema)
     rows = tool_chats.link_tool_calls(messages, calls, results, tools, work).where("role = 'assistant'").collect()
