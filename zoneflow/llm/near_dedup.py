@@ -178,6 +178,8 @@ def near_duplicates(docs: DataFrame, work: WorkFolder, n: int = 5, threshold: Fr
     other = F.explode(F.sequence(F.lit(0), F.col("tiles") - 1))
     dealt = texts.join(tiles, "component").withColumn("tile", F.pmod(F.xxhash64("doc_id"), F.col("tiles")).cast("int")).withColumn("other", other)
     dealt = dealt.select("component", F.least("tile", "other").alias("first"), F.greatest("tile", "other").alias("second"), "tile", "doc_id", "text")
+    # The join has dealt the rows by family; without this a family's pairs of tiles would stay in one task.
+    dealt = dealt.repartition("component", "first", "second")
     links = dealt.groupBy("component", "first", "second").applyInArrow(_compare(n, threshold), "a long, b long")
     found = components(links, work).withColumnRenamed("node", "leader")
     joined = work.keep(classes.join(found, "leader", "left").select("set_id", "n_shingles", "group_size", F.coalesce("component", "leader").alias("component_id")))
