@@ -119,6 +119,15 @@ def test_spelling_variants_equal_comparing_every_pair(spark, work):
     assert spelling.spelling_variants(frame.limit(0), work).count() == 0
 
 
+def test_signatures_are_not_broadcast(spark, work, capsys):
+    """A small table of words has many times as many signatures."""
+    words = work.keep(spark.createDataFrame([("letter", 9), ("letters", 5)], "word string, n long"))
+    pairs = spelling.near_words(words)
+    pairs.explain()
+    assert "Broadcast" not in capsys.readouterr().out
+    assert sorted(r.word for r in pairs.collect()) == ["letter", "letters"]
+
+
 def test_document_words(spark):
     docs = spark.createDataFrame([(1, "Été ABCdef-abcdef7abcde ×÷"), (2, None), (3, "")], "doc_id long, text string")
     assert [r.word for r in spelling.document_words(docs).collect()] == ["Été", "abcdef", "abcdef", "abcde", "×÷"]

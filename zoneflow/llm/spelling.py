@@ -65,7 +65,8 @@ def near_words(words: DataFrame) -> DataFrame:
     words has word and n, each word once; the result has word, n, near and near_n.
     """
     signed = words.select("word", "n", F.explode(_signatures(_letter_groups(words))).alias("s")).select("word", "n", "s.*")
-    a, b = signed.alias("a"), signed.alias("b")
+    # A word's many signatures do not show in the size that Spark expects, by which it would broadcast them.
+    a, b = signed.alias("a"), signed.alias("b").hint("merge")
     roles = F.when(F.col("a.longer").isNull(), F.col("b.longer").isNull() & (F.col("a.word") < F.col("b.word"))).otherwise(
         ~F.col("a.longer") & F.col("b.longer")
     )
