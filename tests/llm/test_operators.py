@@ -141,6 +141,16 @@ def test_near_duplicates(docs, texts, work, monkeypatch, n, threshold):
     assert all(r.n_shingles == len(sets[r.doc_id]) for r in found)
 
 
+def test_chains_of_passages_are_divided(spark, work, monkeypatch):
+    """Made-up texts that each share a passage with the next one are no family, apart from two near copies."""
+    monkeypatch.setattr(near_dedup, "TILE_DOCUMENTS", 4)
+    texts = [" ".join(f"w{i}" for i in range(180 * k, 180 * k + 200)) for k in range(30)]
+    docs = spark.createDataFrame([*enumerate(texts), (30, texts[7] + " end")], "doc_id long, text string")
+    members = docs.selectExpr("doc_id", "0L AS component", "cast(octet_length(text) AS long) AS size")
+    divided = near_dedup._divide(docs, members, work, 5, Fraction(4, 5))
+    assert [(r.doc_id, r.component) for r in divided.orderBy("doc_id").collect()] == [(7, 7), (30, 7)]
+
+
 def test_near_vectors(spark, work, monkeypatch):
     monkeypatch.setattr(near_vectors, "TILE", 20)
     pick = np.random.default_rng(3)

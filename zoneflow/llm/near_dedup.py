@@ -7,12 +7,13 @@ from fractions import Fraction
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from zoneflow.llm.components import components, fewest_links, spanning_links
 from zoneflow.llm.passages import pack_heads, unpack_heads
-from zoneflow.llm.similar_sets import keys, similar
+from zoneflow.llm.similar_sets import PIECES, keys, similar
 from zoneflow.llm.tables import WorkFolder, bound_batches, with_groups
 from zoneflow.llm.words import mix, sequence_hashes, word_hashes
 
@@ -46,18 +47,19 @@ def _column(table: pa.Table | pa.RecordBatch, name: str) -> pa.Array:
 
 
 def set_sizes(docs: DataFrame, n: int) -> DataFrame:
-    """For each document: doc_id, n_shingles and set_id, equal for equal sets."""
+    """For each document: doc_id, n_shingles, set_id, equal for equal sets, and the text's size in bytes."""
 
     def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             sets = shingle_sets(batch.column("text"), n)
             ids = [s.sum(dtype=np.uint64).tobytes() + mix(s).sum(dtype=np.uint64).tobytes() for s in sets]
+            size = pc.binary_length(batch.column("text")).cast(pa.int64())
             yield pa.record_batch(
-                [batch.column("doc_id"), pa.array([len(s) for s in sets], pa.int64()), pa.array(ids, pa.binary())],
-                ["doc_id", "n_shingles", "set_id"],
+                [batch.column("doc_id"), pa.array([len(s) for s in sets], pa.int64()), pa.array(ids, pa.binary()), size],
+                ["doc_id", "n_shingles", "set_id", "size"],
             )
 
-    return docs.select("doc_id", "text").mapInArrow(measure, "doc_id long, n_shingles long, set_id binary")
+    return docs.select("doc_id", "text").mapInArrow(measure, "doc_id long, n_shingles long, set_id binary, size long")
 
 
 def common_shingles(docs: DataFrame, n: int) -> np.ndarray:
@@ -75,8 +77,8 @@ def common_shingles(docs: DataFrame, n: int) -> np.ndarray:
     return np.sort(rows["shingle"].to_numpy(np.int64).view(np.uint64))
 
 
-def candidate_links(docs: DataFrame, n: int, threshold: Fraction) -> DataFrame:
-    """Links (a, b) that join all documents whose sets share a key.
+def candidate_links(docs: DataFrame, n: int, threshold: Fraction, spare: int = 0) -> DataFrame:
+    """Links (a, b) that join all documents whose sets share a key; see ``keys`` for spare.
 
     A batch sends each distinct key once with its first document, so a text with very many
     copies is sent once by each batch.
@@ -88,7 +90,7 @@ def candidate_links(docs: DataFrame, n: int, threshold: Fraction) -> DataFrame:
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             batch = batch.filter(batch.column("doc_id").is_valid())
-            listed = [keys(s, threshold, common.value) for s in shingle_sets(batch.column("text"), n)]
+            listed = [keys(s, threshold, common.value, spare) for s in shingle_sets(batch.column("text"), n)]
             found = np.concatenate([np.empty(0, np.uint64), *listed])
             ids = np.repeat(batch.column("doc_id").to_numpy(), [len(k) for k in listed])
             order = np.argsort(found, kind="stable")
@@ -150,6 +152,29 @@ def _compare(n: int, threshold: Fraction) -> Callable[[pa.Table], pa.Table]:
     return compare
 
 
+def _tiles() -> Column:
+    """How many tiles the grouped documents (size: bytes of text) fill."""
+    return F.ceil(F.greatest(F.sum("size") / TILE_BYTES, F.count("*") / TILE_DOCUMENTS)).cast("int").alias("tiles")
+
+
+def _divide(docs: DataFrame, members: DataFrame, work: WorkFolder, n: int, threshold: Fraction) -> DataFrame:
+    """Divide families (doc_id, component, size) of more than one tile as far as stronger keys allow.
+
+    Passages that many texts share join unlike documents in chains, and the more texts
+    there are, the longer these grow. All similar documents share a stronger key too.
+    """
+    texts = docs.select("doc_id", "text")
+    for spare in range(1, len(PIECES)):
+        large = work.keep(members.groupBy("component").agg(_tiles()).where("tiles > 1").select("component"))
+        if large.isEmpty():
+            break
+        within = work.keep(members.join(large, "component", "left_semi").select("doc_id", "size"))
+        texts = work.keep(texts.join(within.select("doc_id").hint("shuffle_hash"), "doc_id", "left_semi"))
+        divided = components(candidate_links(texts, n, threshold, spare), work).withColumnRenamed("node", "doc_id").join(within, "doc_id")
+        members = work.keep(members.join(large, "component", "left_anti").unionByName(divided))
+    return members
+
+
 def near_duplicates(docs: DataFrame, work: WorkFolder, n: int = 5, threshold: Fraction = Fraction(4, 5)) -> DataFrame:
     """For each document: doc_id, n_shingles and component_id.
 
@@ -159,29 +184,31 @@ def near_duplicates(docs: DataFrame, work: WorkFolder, n: int = 5, threshold: Fr
     Rows that repeat a doc_id count as that document; rows without doc_id stay alone with
     a null component_id. An empty table gives an empty result.
 
-    Equal sets are first made one. Documents that share a key form families; each family
-    is compared exactly, in tiles of bounded size, every pair of tiles in a task of its own.
+    Equal sets are first made one. Documents that share a key form families, and large ones
+    are divided by stronger keys. Each family is compared exactly, in tiles of bounded size,
+    every pair of tiles in a task of its own.
     """
     bound_batches(docs.sparkSession)
     sizes = work.keep(set_sizes(docs, n))
-    classes = sizes.where("n_shingles > 0").groupBy("set_id", "n_shingles").agg(F.min("doc_id").alias("leader"), F.count("*").alias("group_size"))
+    classes = sizes.where("n_shingles > 0").groupBy("set_id", "n_shingles").agg(
+        F.min("doc_id").alias("leader"), F.count("*").alias("group_size"), F.max("size").alias("size")
+    )
     classes = work.keep(classes)
     families = components(candidate_links(docs, n, threshold), work)
-    leaders = classes.select(F.col("leader").alias("node"))
-    members = work.keep(families.join(leaders, "node"))
+    leaders = classes.select(F.col("leader").alias("node"), "size")
+    members = work.keep(families.join(leaders, "node").withColumnRenamed("node", "doc_id"))
+    members = _divide(docs, members, work, n, threshold)
     # Members grow with the documents; this join moves each text once at any size and sorts none.
-    members = members.withColumnRenamed("node", "doc_id").hint("shuffle_hash")
-    texts = work.keep(docs.select("doc_id", "text").join(members, "doc_id"))
-    tiles = texts.groupBy("component").agg(
-        F.ceil(F.greatest(F.sum(F.octet_length("text")) / TILE_BYTES, F.count("*") / TILE_DOCUMENTS)).cast("int").alias("tiles"), F.count("*").alias("members")
-    ).where("members > 1")
+    texts = work.keep(docs.select("doc_id", "text").join(members.hint("shuffle_hash"), "doc_id"))
+    tiles = texts.groupBy("component").agg(_tiles(), F.count("*").alias("members")).where("members > 1")
     other = F.explode(F.sequence(F.lit(0), F.col("tiles") - 1))
     dealt = texts.join(tiles, "component").withColumn("tile", F.pmod(F.xxhash64("doc_id"), F.col("tiles")).cast("int")).withColumn("other", other)
     dealt = dealt.select("component", F.least("tile", "other").alias("first"), F.greatest("tile", "other").alias("second"), "tile", "doc_id", "text")
     # The join has dealt the rows by family; without this a family's pairs of tiles would stay in one task.
     dealt = dealt.repartition("component", "first", "second")
     links = dealt.groupBy("component", "first", "second").applyInArrow(_compare(n, threshold), "a long, b long")
-    found = components(links, work).withColumnRenamed("node", "leader")
+    found = work.keep(components(links, work).withColumnRenamed("node", "leader"))
+    work.drop(texts)
     joined = work.keep(classes.join(found, "leader", "left").select("set_id", "n_shingles", "group_size", F.coalesce("component", "leader").alias("component_id")))
     grouped = with_groups(sizes.where("n_shingles > 0"), joined, ["set_id", "n_shingles"], sizes.count())
     alone = sizes.where("n_shingles = 0").withColumn("component_id", F.col("doc_id"))

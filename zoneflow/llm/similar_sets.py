@@ -9,6 +9,7 @@ from __future__ import annotations
 import math
 from fractions import Fraction
 from functools import lru_cache
+from itertools import combinations
 
 import numpy as np
 
@@ -16,6 +17,8 @@ from zoneflow.llm.words import mix
 
 #: Sizes are divided into classes, each this much wider than the one before.
 GROWTH = 1.25
+#: Pieces of a part, by how many of them a key may leave out.
+PIECES = (1, 4, 6)
 
 
 @lru_cache(maxsize=1 << 16)
@@ -30,12 +33,13 @@ def _class(size: int) -> int:
 
 
 @lru_cache(maxsize=1 << 12)
-def _parts(level: int, threshold: Fraction) -> tuple[int, int]:
-    """For pairs whose smaller set is in this class: most differences, and parts to cut sets into."""
+def _parts(level: int, threshold: Fraction, spare: int = 0) -> tuple[int, int]:
+    """For pairs whose smaller set is in this class: most parts with over spare differences, and parts to cut sets into."""
     small = math.floor(GROWTH ** (level + 1)) + 1
     differences = math.floor((1 - threshold) / (1 + threshold) * (small + math.floor(small / threshold)))
-    share = 1 - math.exp(-max(1.0, GROWTH**level / (differences + 1)))
-    return differences, math.ceil((differences + 1) / share * 1.1)
+    spoilt = differences // (spare + 1)
+    share = 1 - math.exp(-max(1.0, GROWTH**level / (spoilt + 1)))
+    return spoilt, math.ceil((spoilt + 1) / share * 1.1)
 
 
 @lru_cache(maxsize=1 << 16)
@@ -49,16 +53,19 @@ def enumerates(size: int, threshold: Fraction) -> bool:
     return r == 0 or r == 1 and 1 + size <= _parts(_class(size), threshold)[1] * (1 + size)
 
 
-def _part_keys(elements: np.ndarray, mixed: np.ndarray, level: int, parts: int, kind: int) -> tuple[np.ndarray, np.ndarray]:
-    """The sum of each part of a set, named by its place, and which parts have elements."""
+def _part_keys(elements: np.ndarray, mixed: np.ndarray, level: int, parts: int, kind: int, spare: int = 0) -> tuple[np.ndarray, np.ndarray]:
+    """For each part of a set its sums without any spare pieces, named by their places, and which of them have elements."""
+    pieces = PIECES[spare]
     sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(mixed, dtype=np.uint64)])
-    edges = np.arange(1, parts, dtype=np.uint64) * np.uint64(2**64 // parts)
+    edges = np.arange(1, parts * pieces, dtype=np.uint64) * np.uint64(2**64 // (parts * pieces))
     cuts = np.concatenate([[0], np.searchsorted(elements, edges), [len(elements)]])
-    names = mix(np.arange(parts, dtype=np.uint64) + np.uint64((2 * level + 2 + kind) << 32))
-    return mix((sums[cuts[1:]] - sums[cuts[:-1]]) ^ names), cuts[1:] > cuts[:-1]
+    left = np.array(list(combinations(range(pieces), pieces - spare)))
+    found = (sums[cuts[1:]] - sums[cuts[:-1]]).reshape(parts, pieces)[:, left].sum(2, dtype=np.uint64)
+    names = mix(np.arange(found.size, dtype=np.uint64) + np.uint64((2 * level + 2 + kind) << 32)).reshape(found.shape)
+    return mix(found ^ names), np.diff(cuts).reshape(parts, pieces)[:, left].sum(2) > 0
 
 
-def keys(elements: np.ndarray, threshold: Fraction, common: np.ndarray) -> np.ndarray:
+def keys(elements: np.ndarray, threshold: Fraction, common: np.ndarray, spare: int = 0) -> np.ndarray:
     """Numbers of which two sets share at least one if they reach the threshold.
 
     Small sets list their subsets without the elements that a similar set may lack, each
@@ -69,6 +76,11 @@ def keys(elements: np.ndarray, threshold: Fraction, common: np.ndarray) -> np.nd
     Parts are first made without the common elements (ascending; any choice is right), so
     that sets do not meet over what many share. Where too few parts are left to be sure
     of an equal one, parts of all elements are keys as well.
+
+    With spare, parts are larger and fewer, so that one of them has at most that many
+    differences. It is cut into pieces, and each choice of pieces without the spare ones
+    is a key. These keys are more, but hold more elements, so that sets seldom meet over
+    a short passage.
     """
     size = len(elements)
     if not size:
@@ -83,12 +95,12 @@ def keys(elements: np.ndarray, threshold: Fraction, common: np.ndarray) -> np.nd
         place = np.searchsorted(common, elements)
         rare = np.ones(size, bool) if not len(common) else common[np.minimum(place, len(common) - 1)] != elements
         for level in range(_class(math.ceil(threshold * size)), _class(size) + 1):
-            differences, parts = _parts(level, threshold)
-            own, full = _part_keys(elements[rare], mixed[rare], level, parts, 0)
+            spoilt, parts = _parts(level, threshold, spare)
+            own, full = _part_keys(elements[rare], mixed[rare], level, parts, 0, spare)
             found.append(own[full])
-            if full.sum() <= differences:
-                own, full = _part_keys(elements, mixed, level, parts, 1)
-                found.append(own if full.sum() <= differences else own[full])
+            if full.all(1).sum() <= spoilt:
+                own, full = _part_keys(elements, mixed, level, parts, 1, spare)
+                found.append(own.ravel() if full.all(1).sum() <= spoilt else own[full])
     return np.concatenate(found)
 
 
