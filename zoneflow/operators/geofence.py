@@ -23,6 +23,7 @@ scans run over segments of equal size, so that a busy vehicle uses many tasks.
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -30,7 +31,7 @@ from pyspark.sql import functions as F
 from zoneflow.functions.times import MICROS
 from zoneflow.operators.scan import in_segments, previous_value, running_max
 from zoneflow.operators.spatial import ZoneCatalogue, name_zones
-from zoneflow.session import WorkTables
+from zoneflow.session import WorkTables, at_once
 
 EVENT_COLUMNS = [
     "event_time", "vehicle_id", "route_id", "zone_id", "zone_name", "event_type",
@@ -103,6 +104,7 @@ class Geofence:
                       .withColumn("t_us", F.unix_micros("event_time")))
         self._stepped = None
         self._changes = None
+        self._stored: dict[str, DataFrame] = {}
 
     # -- scans ----------------------------------------------------------------
     def stepped(self) -> DataFrame:
@@ -146,6 +148,18 @@ class Geofence:
         latest = running_max(pings, ["vehicle_id"], ORDER, "chunk", F.col("t_us"), "latest_us", last, own=False)
         return self.tables.keep(latest.where("latest_us IS NULL OR t_us >= latest_us").drop("latest_us"))
 
+    def store_results(self) -> None:
+        """Store the alerts, dwell reports and zone changes, for runs that write both outputs and end state.
+
+        Both read them several times, and each time they would be found anew.
+        """
+        self.changes()
+        found = {"alerts": self._alert_rows(), "dwells": self._dwell_rows(), "moves": self._change_pings()}
+        at_once(*[partial(self._store, name, rows) for name, rows in found.items()])
+
+    def _store(self, name: str, rows: DataFrame) -> None:
+        self._stored[name] = self.tables.keep(rows)
+
     def release(self) -> None:
         """Delete the stored frames; outputs not yet written are lost."""
         self.tables.clear()
@@ -167,6 +181,8 @@ class Geofence:
 
     def _alert_rows(self) -> DataFrame:
         """The first stayed or exited row of each visit at or past the alert threshold."""
+        if "alerts" in self._stored:
+            return self._stored["alerts"]
         p = self.params
         c = (self.changes()
              .where(F.col("change").isin("stayed", "exited")
@@ -184,6 +200,8 @@ class Geofence:
         return self._event_rows(a, "ALERT", _seconds(F.col("t_us"), F.col("start_us")))
 
     def _dwell_rows(self) -> DataFrame:
+        if "dwells" in self._stored:
+            return self._stored["dwells"]
         p, visit = self.params, ["vehicle_id", "zone_id", "visit"]
         cand = self.changes().where(
             (F.col("change") == "stayed")
@@ -209,6 +227,8 @@ class Geofence:
 
     # -- transitions ----------------------------------------------------------
     def _change_pings(self) -> DataFrame:
+        if "moves" in self._stored:
+            return self._stored["moves"]
         d = self.stepped().where((F.size("entered") > 0) | (F.size("exited") > 0))
         pending = F.when(F.size("exited") > 0, F.struct(
             F.element_at("exited", -1).alias("zone_id"), F.col("t_us").alias("t_us")))

@@ -59,10 +59,12 @@ def run_day(spark: SparkSession, staged: str, date: str, catalogue: ZoneCatalogu
     ``date``; returns the stored end state."""
     pings = spark.read.parquet(staged).where(F.col("date") == date).drop("date")
     g = Geofence(tag_zones(pings, catalogue), catalogue, params, state=state)
-    write_geofence_tables(g.events(), g.transitions(), out_dir, date)
-    state = save_state(g.end_state(), f"{out_dir}/_state/{date}")
+    g.store_results()
+    stored = f"{out_dir}/_state/{date}"
+    at_once(lambda: write_geofence_tables(g.events(), g.transitions(), out_dir, date),
+            lambda: save_state(g.end_state(), stored))
     g.release()
-    return state
+    return load_state(spark, stored)
 
 
 def run_daily(spark: SparkSession, messages: DataFrame, catalogue: ZoneCatalogue, out_dir: str,
