@@ -19,7 +19,7 @@ _SPACED = re.compile(r" ?\S+|\s+(?!\S)|\s+")
 #: Parts that lie in a longer run of white space, where only the pattern above divides rightly.
 _AWKWARD = re.compile(r"|.*\s|\s\s.*", re.DOTALL)
 #: Letters, then punctuation: two pieces for every vocabulary here, and no accents to compose.
-_PLAIN = re.compile(f"( ?[{_LATIN}]+)([.,;:!?]{{0,4}})")
+_PLAIN = re.compile(f"( ?[{_LATIN}]+)([.,;:!?#$%&*]{{0,4}})")
 
 
 def _split_spaced(text: str) -> list[str]:
